@@ -316,3 +316,193 @@ SELECT * FROM qualified q WHERE NOT EXISTS (
 UNMATCHED_SENSORS_STRICT_SQL = _with(QUALIFIED_CTE + "," + TIMELINE_CTE, """
 SELECT * FROM qualified q WHERE NOT EXISTS (
   SELECT 1 FROM timeline t WHERE q.device_kind = t.device_kind AND q.device_number = t.device_number)""")
+
+TIMED_ROWS = """
+timed AS (
+  SELECT * FROM clean
+  WHERE device_kind IS NOT NULL AND device_number IS NOT NULL AND start IS NOT NULL AND finish IS NOT NULL)"""
+
+STAGE_QUALITY_REPORT_SQL = _with(CURRENT_CTE, """
+SELECT device_kind, count(*) AS readings,
+       count(*) FILTER (WHERE device_kind = 'packing') AS packing,
+       count(*) FILTER (WHERE start IS NULL OR finish IS NULL) AS missing_end,
+       count(*) FILTER (WHERE start IS NOT NULL AND finish IS NOT NULL
+                         AND (year(start) <> 2019 OR year(finish) <> 2019)) AS wrong_year,
+       count(*) FILTER (WHERE finish IN (TIMESTAMP '2019-02-12 12:46:00', TIMESTAMP '2019-02-12 12:47:00')) AS stuck_finish,
+       count(*) FILTER (WHERE finish < start) AS negative,
+       count(*) FILTER (WHERE date_diff('microsecond', start, finish) > 54000000000) AS too_long,
+       count(*) FILTER (WHERE device_kind IS DISTINCT FROM 'packing'
+                         AND start IS NOT NULL AND finish IS NOT NULL
+                         AND year(start) = 2019 AND year(finish) = 2019
+                         AND finish NOT IN (TIMESTAMP '2019-02-12 12:46:00', TIMESTAMP '2019-02-12 12:47:00')
+                         AND date_diff('microsecond', start, finish) BETWEEN 0 AND 54000000000) AS valid
+FROM typed GROUP BY device_kind""")
+
+MULTI_ROW_STAGE_GROUPS_SQL = _with(CLEAN_CTE, """
+SELECT m.batch_id, m.device_kind, count(*) AS readings, count(DISTINCT m.device_number) AS devices,
+       count(*) FILTER (WHERE NOT m.invalid) AS valid,
+       NOT bool_or(m.device_number IS NOT DISTINCT FROM c.device_number
+                   AND m.start IS NOT DISTINCT FROM c.start
+                   AND m.finish IS NOT DISTINCT FROM c.finish) AS mixed
+FROM masked m JOIN clean c ON c.batch_id = m.batch_id AND c.device_kind = m.device_kind
+GROUP BY m.batch_id, m.device_kind HAVING count(*) > 1""")
+
+BATCH_SPANS_SQL = _with(CLEAN_CTE, f"""
+SELECT batch_id, count(*) AS kinds, min(start) AS first_start, max(finish) AS last_finish,
+       {_hours('min(start)', 'max(finish)')} AS span_hours
+FROM clean GROUP BY batch_id""")
+
+TRANSITION_GAP_STATS_SQL = _with(ORDERED_CTE, f"""
+SELECT prev_kind AS from_kind, device_kind AS to_kind, count(*) AS pairs,
+       count({_hours('in_start', 'start')}) AS timed,
+       count(*) FILTER (WHERE {_hours('in_start', 'start')} > 0) AS positive,
+       count(*) FILTER (WHERE {_hours('in_start', 'start')} < 0) AS overlapping,
+       min({_hours('in_start', 'start')}) AS min_hours, max({_hours('in_start', 'start')}) AS max_hours,
+       avg({_hours('in_start', 'start')}) AS mean_hours
+FROM ordered WHERE seq > 1 GROUP BY prev_kind, device_kind""")
+
+DEVICE_BUSY_HOURS_SQL = _with(CLEAN_CTE + "," + TIMED_ROWS, f"""
+SELECT device_kind, device_number, strftime(start, '%Y-%m') AS month, count(*) AS batches,
+       sum({_hours('start', 'finish')}) AS hours
+FROM timed GROUP BY ALL""")
+
+DEVICE_DOUBLE_BOOKINGS_SQL = _with(CLEAN_CTE + "," + TIMED_ROWS, f"""
+SELECT a.device_kind, a.device_number, a.batch_id AS batch_a, b.batch_id AS batch_b,
+       greatest(a.start, b.start) AS overlap_start, least(a.finish, b.finish) AS overlap_end,
+       {_hours('greatest(a.start, b.start)', 'least(a.finish, b.finish)')} AS overlap_hours
+FROM timed a JOIN timed b
+  ON a.device_kind = b.device_kind AND a.device_number = b.device_number AND a.batch_id < b.batch_id
+WHERE a.finish > a.start AND b.finish > b.start AND a.start < b.finish AND b.start < a.finish""")
+
+DEVICE_IDLE_GAPS_SQL = _with(CLEAN_CTE + "," + TIMED_ROWS, f"""
+SELECT device_kind, device_number, batch_id, prev_batch_id, {_hours('prev_finish', 'start')} AS idle_hours
+FROM (
+  SELECT *, lag(batch_id) OVER w AS prev_batch_id, lag(finish) OVER w AS prev_finish
+  FROM timed WINDOW w AS (PARTITION BY device_kind, device_number ORDER BY start, finish, batch_id))
+WHERE prev_batch_id IS NOT NULL""")
+
+PROCESS_ROUTE_COUNTS_SQL = _with(ORDERED_CTE, """
+SELECT route, CAST(kinds AS INTEGER) AS kinds, count(*) AS batches FROM (
+  SELECT batch_id, string_agg(device_kind, '>' ORDER BY seq) AS route, count(*) AS kinds
+  FROM ordered GROUP BY batch_id)
+GROUP BY route, kinds""")
+
+STAGE_EXPORT_LAG_SQL = f"""
+SELECT CAST(exported_at AS DATE) AS export_day, count(*) AS rows,
+       count(*) FILTER (WHERE {_hours('coalesce(finish, start)', 'exported_at')} > 24) AS late,
+       max({_hours('coalesce(finish, start)', 'exported_at')}) AS max_lag_hours
+FROM stage_log GROUP BY ALL"""
+
+STAGE_VERSION_AUDIT_SQL = """
+WITH g AS (
+  SELECT id, count(*) AS copies, count(DISTINCT exported_at) AS versions,
+         min(exported_at) AS first_export, max(exported_at) AS last_export
+  FROM stage_log GROUP BY id HAVING count(*) > 1),
+f AS (SELECT DISTINCT id, exported_at, finish FROM stage_log)
+SELECT g.id, g.copies, g.versions,
+       a.finish IS DISTINCT FROM b.finish AS finish_changed, g.first_export, g.last_export
+FROM g JOIN f a ON a.id = g.id AND a.exported_at = g.first_export
+       JOIN f b ON b.id = g.id AND b.exported_at = g.last_export"""
+
+PIPE_TRANSFER_DURATIONS_SQL = _with(TIMELINE_CTE, f"""
+SELECT device_kind, device_number, count(*) AS batches,
+       count(*) FILTER (WHERE start IS NOT NULL AND finish IS NOT NULL) AS timed,
+       count(*) FILTER (WHERE finish < start) AS negative,
+       min({_hours('start', 'finish')}) AS min_hours, max({_hours('start', 'finish')}) AS max_hours,
+       avg({_hours('start', 'finish')}) AS mean_hours
+FROM timeline WHERE device_kind IN ('cc1xx', 'ps1xx') GROUP BY ALL""")
+
+GENERIC_NAME_COLLISIONS_SQL = _with(CATALOG_CTE, """
+SELECT sensor_name, count(*) AS sensors, count(DISTINCT device_number) AS devices,
+       list_sort(list(sensor_tagname)) AS tags
+FROM catalog WHERE sensor_name IS NOT NULL GROUP BY sensor_name HAVING count(*) >= 2""")
+
+UNPARSED_RELEVANT_TAGS_SQL = _with(CATALOG_CTE, """
+SELECT id, sensor_tagname FROM catalog
+WHERE prefix IS NULL AND op_area_name IS NULL AND op_area_number IS NULL
+  AND device_kind IS NULL AND device_number IS NULL AND suffix IS NULL""")
+
+CASE_DUPLICATE_TAGS_SQL = """
+SELECT lower(sensor_tagname) AS tag_lower, count(DISTINCT sensor_tagname) AS spellings, count(*) AS rows,
+       arg_min(sensor_tagname, ord) AS kept_tagname, arg_min(id, ord) AS kept_id
+FROM sensor_tags WHERE sensor_tagname IS NOT NULL
+GROUP BY lower(sensor_tagname) HAVING count(DISTINCT sensor_tagname) >= 2"""
+
+TAG_DESCRIPTION_DRIFT_SQL = """
+WITH r AS (SELECT lower(sensor_tagname) AS tag_lower, "desc", ord FROM sensor_tags WHERE sensor_tagname IS NOT NULL),
+g AS (SELECT tag_lower, count(DISTINCT "desc") AS texts, min(ord) AS first_ord, max(ord) AS last_ord
+      FROM r GROUP BY tag_lower HAVING count(DISTINCT "desc") >= 2)
+SELECT g.tag_lower, g.texts, a."desc" AS first_desc, b."desc" AS last_desc
+FROM g JOIN r a ON a.ord = g.first_ord JOIN r b ON b.ord = g.last_ord"""
+
+UNUSED_NAME_OVERRIDES_SQL = """
+WITH o AS (
+  SELECT key AS sensor_tagname, name AS sensor_name_edited, ord FROM (
+    SELECT lower(sensor_tagname) AS key, lower(sensor_name_edited) AS name, ord,
+           row_number() OVER (PARTITION BY lower(sensor_tagname) ORDER BY ord DESC) AS rn
+    FROM name_overrides WHERE sensor_tagname IS NOT NULL)
+  WHERE rn = 1)
+SELECT * FROM o WHERE sensor_tagname NOT IN (
+  SELECT lower(sensor_tagname) FROM sensor_tags WHERE sensor_tagname IS NOT NULL)"""
+
+DESCRIPTION_COVERAGE_SQL = _with(DESCRIBED_CTE, """
+SELECT op_area_name, count(*) AS sensors, count("desc") AS described, count("desc") / count(*) AS share
+FROM described GROUP BY op_area_name""")
+
+CATALOG_DEVICE_SUMMARY_SQL = _with(CATALOG_CTE, """
+SELECT op_area_name, op_area_number, device_kind, count(*) AS sensors,
+       count(DISTINCT device_number) AS devices, count(sensor_name) AS named,
+       count(*) FILTER (WHERE sensor_name_edited IS DISTINCT FROM sensor_tagname) AS edited
+FROM catalog GROUP BY ALL""")
+
+COLUMN_WIDTH_PROFILE_SQL = _with(CATALOG_CTE, """
+SELECT "column", CAST(greatest(max(length(val)), length("column")) AS INTEGER) AS max_length
+FROM (
+  SELECT * FROM (SELECT """ + ", ".join(
+    f"CAST({c} AS VARCHAR) AS {c}" for c in (
+        "id", "lVarId", "sensor_tagname", "sensor_name", "sensor_name_edited", "HMI", "prefix",
+        "op_area_name", "op_area_number", "device_kind", "device_number", "suffix", '"desc"')
+) + """ FROM catalog)
+  UNPIVOT INCLUDE NULLS (val FOR "column" IN (COLUMNS(*)))
+  UNION ALL
+  SELECT c, NULL FROM (VALUES ('id'), ('lVarId'), ('sensor_tagname'), ('sensor_name'), ('sensor_name_edited'),
+    ('HMI'), ('prefix'), ('op_area_name'), ('op_area_number'), ('device_kind'), ('device_number'),
+    ('suffix'), ('desc')) AS h(c))
+GROUP BY "column\"""")
+
+LATEST_LOAD_PER_TABLE_SQL = """
+SELECT tablename, count(*) AS loads, max(logtime) AS last_loaded FROM load_log GROUP BY tablename"""
+
+SOURCE_FILE_TIMES_SQL = """
+SELECT tablename, count(*) AS files, sum(size_bytes) AS total_bytes, max(modified_at) AS last_modified
+FROM source_files WHERE tablename IS NOT NULL GROUP BY tablename"""
+
+STALE_SOURCES_SQL = """
+WITH f AS (SELECT tablename, max(modified_at) AS last_modified FROM source_files
+           WHERE tablename IS NOT NULL GROUP BY tablename),
+l AS (SELECT tablename, max(logtime) AS last_loaded FROM load_log
+      WHERE logtime IS NOT NULL AND tablename IS NOT NULL GROUP BY tablename)
+SELECT f.tablename, f.last_modified, l.last_loaded
+FROM f LEFT JOIN l ON l.tablename = f.tablename
+WHERE l.last_loaded IS NULL OR f.last_modified > l.last_loaded"""
+
+SENSOR_BATCH_COVERAGE_SQL = _with(QUALIFIED_CTE + "," + TIMELINE_CTE, f"""
+SELECT q.sensor_tagname, count(t.batch_id) AS batches,
+       coalesce(sum({_hours('t.start', 't.finish')}), 0.0) AS timed_hours,
+       min(t.start) AS first_start, max(t.finish) AS last_finish
+FROM qualified q LEFT JOIN timeline t
+  ON q.device_kind IS NOT DISTINCT FROM t.device_kind AND q.device_number IS NOT DISTINCT FROM t.device_number
+GROUP BY q.sensor_tagname""")
+
+SENSORS_PER_BATCH_SQL = _with(QUALIFIED_CTE + "," + TIMELINE_CTE, """
+SELECT t.batch_id, count(*) AS sensors, count(DISTINCT t.device_kind) AS kinds
+FROM qualified q JOIN timeline t
+  ON q.device_kind IS NOT DISTINCT FROM t.device_kind AND q.device_number IS NOT DISTINCT FROM t.device_number
+GROUP BY t.batch_id""")
+
+TRANSFER_ANALYSIS_SQL = _with(DESCRIBED_CTE + "," + CLEAN_CTE, """
+SELECT s.id, s.lVarId, s.HMI, s.op_area_name, s.op_area_number, s.device_kind, s.device_number,
+       s.sensor_tagname, s.sensor_name, s.sensor_name_edited, s."desc", c.batch_id, c.start, c.finish
+FROM (SELECT * REPLACE (""" + _num("device_number") + """ AS device_number) FROM described) s
+JOIN clean c ON s.device_kind IS NOT DISTINCT FROM c.device_kind
+            AND s.device_number IS NOT DISTINCT FROM c.device_number""")
