@@ -1,0 +1,57 @@
+"""Epoch-keyed stores that a streaming query's ``foreachBatch`` writes into.
+
+Each micro-batch writes its rows into the partition ``epoch=<id>`` of a
+Parquet folder with dynamic partition overwrite.  A micro-batch that is
+replayed after a failure has the same epoch id and the same input offsets,
+so it replaces its own partition instead of adding rows twice; together with
+the query's checkpoint this makes the store exactly-once across stops and
+restarts.  Readers see the union of all epochs and resolve versions with the
+same latest-wins rule the batch jobs use.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+
+class EpochStore:
+    """A folder of micro-batch outputs partitioned by epoch id."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def write(self, rows: DataFrame, epoch_id: int) -> None:
+        (
+            rows.select(*[F.col(f.name) for f in self.schema.fields])
+            .withColumn("epoch", F.lit(epoch_id).cast(T.LongType()))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch")
+            .parquet(self.path)
+        )
+
+    def read(self) -> DataFrame:
+        """All stored rows, without the epoch column; empty before the first epoch."""
+        full = T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
+        try:
+            df = self.spark.read.schema(full).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        return df.drop("epoch")
+
+    def exists(self) -> bool:
+        jvm_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = jvm_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(jvm_path)
+
+
+def store_paths(root: str) -> tuple[str, str]:
+    """Checkpoint folder and store folder of a streaming job's state root."""
+    return os.path.join(root, "checkpoint"), os.path.join(root, "store")
