@@ -152,15 +152,23 @@ def quantile_bins(
     adaptive execution broadcasts it when it is small.
     """
     probs = F.array(*[F.lit(i / q) for i in range(q + 1)])
+    present = df.filter(F.col(value).isNotNull() & F.col(by).isNotNull())
+    exact = F.array_distinct(F.percentile(F.col(value), probs)).alias("_edges")
     if approx_accuracy is None:
-        quantiles = F.percentile(F.col(value), probs)
+        edges = present.groupBy(by).agg(exact)
     else:
-        quantiles = F.percentile_approx(F.col(value), probs, approx_accuracy)
-    edges = (
-        df.filter(F.col(value).isNotNull() & F.col(by).isNotNull())
-        .groupBy(by)
-        .agg(F.array_distinct(quantiles).alias("_edges"))
-    )
+        # A sketch cannot meet a rank tolerance below one position, so groups of
+        # at most ``approx_accuracy`` values (cheap to do exactly) get exact
+        # edges and only larger groups use the sketch.
+        sizes = present.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+        sized = present.join(sizes, on=by)
+        small = sized.filter(F.col("_n") <= approx_accuracy).groupBy(by).agg(exact)
+        large = (
+            sized.filter(F.col("_n") > approx_accuracy)
+            .groupBy(by)
+            .agg(F.array_distinct(F.percentile_approx(F.col(value), probs, approx_accuracy)).alias("_edges"))
+        )
+        edges = small.unionByName(large)
     v = F.col(value)
     below = F.size(F.filter(F.col("_edges"), lambda e: e < v))
     return (
