@@ -1,9 +1,8 @@
 """Sensor catalog operators: deduplication, parsing, overrides and descriptions.
 
 The tag sheets repeat the same few thousand tags in every snapshot, so a hot
-tag can hold a large share of all rows.  Deduplication therefore aggregates
-(``min(ord)`` per tag, combined map-side) and joins the winners back by their
-unique ``ord``, instead of shuffling whole rows by tag.
+tag can hold a large share of all rows.  Deduplication therefore keeps one
+row per tag with a group limit that runs map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -26,22 +25,27 @@ DESCRIBED_COLUMNS = (
 )
 
 
+def _keep_one(df: DataFrame, key: str, order) -> DataFrame:
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(key).orderBy(order)
+    return df.withColumn("_keep", F.row_number().over(w)).filter(F.col("_keep") == 1).drop("_keep")
+
+
 def dedupe_first(df: DataFrame, key: str, order_col: str = "ord") -> DataFrame:
     """Keeps the whole row with the smallest ``order_col`` per value of ``key``.
 
-    Null keys form one group.  ``order_col`` must identify rows (it does for
-    every sheet read with its row ordinal).  Only the small table of winning
-    ordinals is shuffled; the rows themselves are filtered by a semi-join that
-    adaptive execution broadcasts when the winners are few.
+    Null keys form one group.  ``row_number() = 1`` makes Spark insert a
+    partial group limit ahead of the shuffle, so each map task forwards at
+    most one row per key: a tag repeated in every snapshot does not pile up
+    in one reducer, and the table is scanned once.
     """
-    winners = df.groupBy(key).agg(F.min(order_col).alias(order_col)).select(order_col)
-    return df.join(winners, on=order_col, how="left_semi")
+    return _keep_one(df, key, F.col(order_col).asc())
 
 
 def dedupe_last(df: DataFrame, key: str, order_col: str = "ord") -> DataFrame:
     """Keeps the whole row with the largest ``order_col`` per value of ``key``."""
-    winners = df.groupBy(key).agg(F.max(order_col).alias(order_col)).select(order_col)
-    return df.join(winners, on=order_col, how="left_semi")
+    return _keep_one(df, key, F.col(order_col).desc())
 
 
 def dedupe_sensor_tags(sensor_tags: DataFrame) -> DataFrame:

@@ -35,46 +35,38 @@ def unparsed_relevant_tags(catalog: DataFrame) -> DataFrame:
 def case_duplicate_tags(sensor_tags: DataFrame) -> DataFrame:
     """Tags spelt in several cases, with the spelling and id of the first row in reading order.
 
-    Group sizes are only aggregated (partially, map-side); the kept row is
-    found by joining the small table of winning ordinals back.
+    One aggregation pass, combined map-side, so a tag repeated in every
+    snapshot never gathers its rows in one task.
     """
-    rows = sensor_tags.filter(F.col("sensor_tagname").isNotNull()).withColumn(
-        "tag_lower", F.lower("sensor_tagname")
-    )
-    groups = (
-        rows.groupBy("tag_lower")
+    first = F.min_by(F.struct("sensor_tagname", "id"), "ord")
+    return (
+        sensor_tags.filter(F.col("sensor_tagname").isNotNull())
+        .groupBy(F.lower("sensor_tagname").alias("tag_lower"))
         .agg(
             F.count_distinct("sensor_tagname").alias("spellings"),
             F.count(F.lit(1)).alias("rows"),
-            F.min("ord").alias("ord"),
+            first.alias("_first"),
         )
         .filter(F.col("spellings") >= 2)
+        .select(
+            "tag_lower", "spellings", "rows",
+            F.col("_first.sensor_tagname").alias("kept_tagname"), F.col("_first.id").alias("kept_id"),
+        )
     )
-    kept = rows.select("ord", F.col("sensor_tagname").alias("kept_tagname"), F.col("id").alias("kept_id"))
-    return groups.join(kept, "ord").select("tag_lower", "spellings", "rows", "kept_tagname", "kept_id")
 
 
 def tag_description_drift(sensor_tags: DataFrame) -> DataFrame:
     """Tags whose sheet text changed between snapshots, with the first and latest text."""
-    rows = sensor_tags.filter(F.col("sensor_tagname").isNotNull()).withColumn(
-        "tag_lower", F.lower("sensor_tagname")
-    )
-    groups = (
-        rows.groupBy("tag_lower")
+    return (
+        sensor_tags.filter(F.col("sensor_tagname").isNotNull())
+        .groupBy(F.lower("sensor_tagname").alias("tag_lower"))
         .agg(
             F.count_distinct("desc").alias("texts"),
-            F.min("ord").alias("_first"),
-            F.max("ord").alias("_last"),
+            F.min_by(F.struct("desc"), "ord").alias("_first"),
+            F.max_by(F.struct("desc"), "ord").alias("_last"),
         )
         .filter(F.col("texts") >= 2)
-    )
-    text = rows.select("ord", "desc")
-    first = text.select(F.col("ord").alias("_first"), F.col("desc").alias("first_desc"))
-    last = text.select(F.col("ord").alias("_last"), F.col("desc").alias("last_desc"))
-    return (
-        groups.join(first, "_first")
-        .join(last, "_last")
-        .select("tag_lower", "texts", "first_desc", "last_desc")
+        .select("tag_lower", "texts", F.col("_first.desc").alias("first_desc"), F.col("_last.desc").alias("last_desc"))
     )
 
 

@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 
 from batchlens.config import DEFAULT, PlantConfig
 from batchlens.functions.columns import duration_hours, micros_between, to_number_or_null
+from batchlens.sources.store import broadcast_if_small
+
+# Quantile edge tables have one row per group; they are broadcast only up to this.
+MAX_BROADCAST_GROUPS = 1_000_000
 
 STAGE_KEYS = ("batch_id", "device_kind")
 CLEAN_COLUMNS = ("batch_id", "device_kind", "device_number", "start", "finish")
@@ -148,8 +152,9 @@ def quantile_bins(
     given accuracy).  A value falls in bin ``max(#edges below it - 1, 0)``, so
     bins are closed on the right and the first holds the minimum.  The bin is
     null for a null value or key, or when the group has under two distinct
-    edges.  The edge table has one small row per group and is joined back;
-    adaptive execution broadcasts it when it is small.
+    edges.  The edge table (one row per group) is written once, counted, and
+    broadcast back onto the rows only when it is small; otherwise it is joined
+    with a shuffle.
     """
     probs = F.array(*[F.lit(i / q) for i in range(q + 1)])
     present = df.filter(F.col(value).isNotNull() & F.col(by).isNotNull())
@@ -172,7 +177,7 @@ def quantile_bins(
     v = F.col(value)
     below = F.size(F.filter(F.col("_edges"), lambda e: e < v))
     return (
-        df.join(edges, on=by, how="left")
+        df.join(broadcast_if_small(edges, MAX_BROADCAST_GROUPS), on=by, how="left")
         .withColumn(
             out,
             F.when(

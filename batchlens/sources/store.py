@@ -41,6 +41,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` written once to the shared folder, hinted for broadcast only when counted small.
+
+    A small side produced by an aggregation is estimated from its input's
+    size, so the planner would shuffle the big side of the join; the count
+    proves the bound before the hint is given.  Above the bound the plain
+    (shuffled) join remains.
+    """
+    from pyspark.sql import functions as F
+
+    side = materialize(df)
+    return F.broadcast(side) if side.count() <= max_rows else side
+
+
 def state_folder(spark: SparkSession, job: str, *identity: str) -> str:
     """A stable folder for a job's state, keyed by the job name and its inputs.
 
