@@ -26,16 +26,18 @@ INGEST_COLUMNS = ("id", "batch_id", "device_kind", "device_number", "start", "fi
 def current_versions(stage_log: DataFrame) -> DataFrame:
     """Keeps, per reading ``id``, the exported row with the greatest ``exported_at``.
 
-    Rows equal in ``id`` and ``exported_at`` are identical copies, so any of
-    them may stand for the version.  ``row_number() = 1`` lets Spark insert a
-    per-partition group limit ahead of the shuffle, so repeats are dropped
-    before they move.
+    Rows equal in ``id`` and ``exported_at`` are identical copies, so the
+    latest version is found with a windowed maximum and the copies collapse
+    with a whole-row distinct.  Both run after the single shuffle by ``id``
+    (the distinct's keys include ``id``, so it needs no exchange of its own),
+    and no map-side sort is spent on a table where repeats are rare.
     """
-    w = Window.partitionBy("id").orderBy(F.col("exported_at").desc())
+    w = Window.partitionBy("id")
     return (
-        stage_log.withColumn("_version", F.row_number().over(w))
-        .filter(F.col("_version") == 1)
-        .drop("_version")
+        stage_log.withColumn("_latest", F.max("exported_at").over(w))
+        .filter(F.col("exported_at") == F.col("_latest"))
+        .drop("_latest")
+        .dropDuplicates()
     )
 
 
