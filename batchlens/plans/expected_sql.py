@@ -506,3 +506,14 @@ SELECT s.id, s.lVarId, s.HMI, s.op_area_name, s.op_area_number, s.device_kind, s
 FROM (SELECT * REPLACE (""" + _num("device_number") + """ AS device_number) FROM described) s
 JOIN clean c ON s.device_kind IS NOT DISTINCT FROM c.device_kind
             AND s.device_number IS NOT DISTINCT FROM c.device_number""")
+
+GENERIC_SENSOR_NAMES_SQL = """
+WITH parts AS (
+  SELECT ord, """ + ",\n         ".join(
+    f"CASE WHEN regexp_matches(lower(sensor_tagname), {GRAMMAR}) THEN trim(regexp_extract(lower(sensor_tagname), {GRAMMAR}, {i + 1}), '_') END AS {n}"
+    for i, n in enumerate(("prefix", "op_area_name", "op_area_number", "device_kind", "device_number", "suffix"))
+) + """
+  FROM sensor_tags)
+SELECT ord, upper((CASE WHEN prefix = 'd' THEN '' ELSE prefix END) || op_area_name || op_area_number || device_kind
+                  || regexp_replace(suffix, '\\s*jdc\\s*', '', 'g')) AS sensor_name
+FROM parts"""
