@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 from batchlens.operators import catalog as cat
 from batchlens.operators import matching as mt
 from batchlens.plans.inputs import PlantInputs
 from batchlens.sources.sinks import write_csv, write_sorted, write_table
-from batchlens.sources.store import state_folder
+from batchlens.sources.store import remove_own_folder, scratch_folder
 
 
 def write_sensor_catalog(spark: SparkSession, data_dir: str, out_path: str) -> None:
@@ -19,7 +17,7 @@ def write_sensor_catalog(spark: SparkSession, data_dir: str, out_path: str) -> N
 
 
 def write_described_sensors(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Writes the described sensor list as a headed CSV at the caller's path, no index column."""
+    """Writes the described sensor list as a headed CSV at the caller's (new) path, no index column."""
     write_csv(PlantInputs(spark, data_dir).described(), out_path, cat.DESCRIBED_COLUMNS)
 
 
@@ -30,13 +28,16 @@ def write_sensor_batch_windows(spark: SparkSession, data_dir: str, windows_path:
     so the stage pipeline runs a single time.  The windows are written sorted
     by batch and device kind; unused sensors go to their own table.
     """
-    p = PlantInputs(spark, data_dir)
-    time_rules, line_rules = p.rules()
-    timeline_path = os.path.join(state_folder(spark, "timeline", os.path.abspath(data_dir)), "timeline")
     from batchlens.operators import timeline as tl
 
-    tl.batch_timeline(p.clean(), time_rules, line_rules, p.config).write.mode("overwrite").parquet(timeline_path)
-    timeline = spark.read.parquet(timeline_path)
-    sensors = mt.sized_sensor_side(p.qualified())
-    write_sorted(mt.match_sensors_to_batches(sensors, timeline), windows_path, ["batch_id", "device_kind"])
-    mt.unmatched_sensors(sensors, timeline).write.mode("overwrite").parquet(unmatched_path)
+    p = PlantInputs(spark, data_dir)
+    time_rules, line_rules = p.rules()
+    scratch = scratch_folder(spark, "timeline")
+    try:
+        tl.batch_timeline(p.clean(), time_rules, line_rules, p.config).write.parquet(scratch)
+        timeline = spark.read.parquet(scratch)
+        sensors = mt.sized_sensor_side(p.qualified())
+        write_sorted(mt.match_sensors_to_batches(sensors, timeline), windows_path, ["batch_id", "device_kind"])
+        write_table(mt.unmatched_sensors(sensors, timeline), unmatched_path)
+    finally:
+        remove_own_folder(spark, scratch)

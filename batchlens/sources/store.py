@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +64,17 @@ def state_folder(spark: SparkSession, job: str, *identity: str) -> str:
     """
     digest = hashlib.sha1("\x1f".join(identity).encode()).hexdigest()[:16]
     return os.path.join(shared_folder(spark), "batchlens", job, digest)
+
+
+def scratch_folder(spark: SparkSession, job: str) -> str:
+    """A new, unique folder in the shared folder for one run's intermediate data."""
+    return os.path.join(shared_folder(spark), "batchlens", "scratch", f"{job}-{uuid.uuid4().hex}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a scratch folder this run created with :func:`scratch_folder`."""
+    if "/batchlens/scratch/" not in path:
+        raise ValueError("only scratch folders made by this library are removed")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -1,55 +1,70 @@
 """Epoch-keyed stores that a streaming query's ``foreachBatch`` writes into.
 
-Each micro-batch writes its rows into the partition ``epoch=<id>`` of a
-Parquet folder with dynamic partition overwrite.  A micro-batch that is
-replayed after a failure has the same epoch id and the same input offsets,
-so it replaces its own partition instead of adding rows twice; together with
-the query's checkpoint this makes the store exactly-once across stops and
-restarts.  Readers see the union of all epochs and resolve versions with the
+Each micro-batch writes its rows into a folder of its epoch.  A micro-batch
+that is replayed after a failure has the same epoch id and the same input
+offsets; if its epoch was already committed the replay writes nothing, so
+rows are never added twice.  Together with the query's checkpoint this makes
+the store exactly-once across stops and restarts.  Readers see the union of all epochs and resolve versions with the
 same latest-wins rule the batch jobs use.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from batchlens.sources.versioned import is_committed, list_children
 
 
 class EpochStore:
-    """A folder of micro-batch outputs partitioned by epoch id."""
+    """A folder of micro-batch outputs, one committed folder per epoch.
+
+    An epoch is written once into ``epoch=<id>/attempt-<uuid>``.  Before
+    writing, the store checks whether the epoch already has a committed
+    attempt (a replay after a failure), and then writes nothing.  An attempt
+    that failed half-way has no ``_SUCCESS`` marker and is never read.
+    Nothing is ever deleted.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
 
+    def _epoch_folder(self, epoch_id: int) -> str:
+        return f"{self.path.rstrip('/')}/epoch={epoch_id}"
+
+    def committed_attempts(self) -> dict[int, str]:
+        """For each epoch, its first committed attempt folder (by name)."""
+        out: dict[int, str] = {}
+        for name, is_dir in sorted(list_children(self.spark, self.path)):
+            if not (is_dir and name.startswith("epoch=")):
+                continue
+            epoch = int(name.split("=", 1)[1])
+            folder = self._epoch_folder(epoch)
+            for attempt, sub_is_dir in sorted(list_children(self.spark, folder)):
+                candidate = f"{folder}/{attempt}"
+                if sub_is_dir and attempt.startswith("attempt-") and is_committed(self.spark, candidate):
+                    out[epoch] = candidate
+                    break
+        return out
+
     def write(self, rows: DataFrame, epoch_id: int) -> None:
-        (
-            rows.select(*[F.col(f.name) for f in self.schema.fields])
-            .withColumn("epoch", F.lit(epoch_id).cast(T.LongType()))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(self.path)
-        )
+        if epoch_id in self.committed_attempts():
+            return
+        folder = f"{self._epoch_folder(epoch_id)}/attempt-{uuid.uuid4().hex}"
+        rows.select(*[F.col(f.name) for f in self.schema.fields]).write.mode("errorifexists").parquet(folder)
 
     def read(self) -> DataFrame:
-        """All stored rows, without the epoch column; empty before the first epoch."""
-        full = T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
-        try:
-            df = self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+        """All stored rows; empty before the first epoch."""
+        folders = list(self.committed_attempts().values())
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return df.drop("epoch")
-
-    def exists(self) -> bool:
-        jvm_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jvm_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm_path)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 def store_paths(root: str) -> tuple[str, str]:
