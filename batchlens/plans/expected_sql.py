@@ -517,3 +517,11 @@ WITH parts AS (
 SELECT ord, upper((CASE WHEN prefix = 'd' THEN '' ELSE prefix END) || op_area_name || op_area_number || device_kind
                   || regexp_replace(suffix, '\\s*jdc\\s*', '', 'g')) AS sensor_name
 FROM parts"""
+
+UNWATCHED_BATCH_STAGES_SQL = _with(QUALIFIED_CTE + "," + TIMELINE_CTE, """
+SELECT t.batch_id, t.device_kind, t.device_number, t.start, t.finish
+FROM timeline t
+WHERE (t.device_number IS NOT NULL OR t.start IS NOT NULL OR t.finish IS NOT NULL)
+  AND NOT EXISTS (
+    SELECT 1 FROM qualified q
+    WHERE q.device_kind IS NOT DISTINCT FROM t.device_kind AND q.device_number IS NOT DISTINCT FROM t.device_number)""")
