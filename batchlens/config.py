@@ -40,7 +40,7 @@ TAG_PARTS = ("prefix", "op_area_name", "op_area_number", "device_kind", "device_
 
 @dataclass(frozen=True)
 class PlantConfig:
-    """Values that describe one plant; the defaults describe the cheese plant these jobs serve."""
+    """Values that describe one plant; the defaults describe the plant these jobs were built for."""
 
     process_order: tuple[str, ...] = PROCESS_ORDER
     pipes: tuple[str, ...] = PIPES
