@@ -59,13 +59,57 @@ class EpochStore:
         folder = f"{self._epoch_folder(epoch_id)}/attempt-{uuid.uuid4().hex}"
         rows.select(*[F.col(f.name) for f in self.schema.fields]).write.mode("errorifexists").parquet(folder)
 
+    def _bases_path(self) -> str:
+        return f"{self.path.rstrip('/')}/_bases"
+
+    def latest_base(self) -> tuple[int, str] | None:
+        """The committed base covering the most epochs, as (last epoch, folder)."""
+        best = None
+        for name, is_dir in list_children(self.spark, self._bases_path()):
+            if not (is_dir and name.startswith("upto=")):
+                continue
+            upto = int(name.split("=", 1)[1])
+            folder = f"{self._bases_path()}/{name}"
+            for attempt, sub_is_dir in sorted(list_children(self.spark, folder)):
+                candidate = f"{folder}/{attempt}"
+                if sub_is_dir and is_committed(self.spark, candidate):
+                    if best is None or upto > best[0]:
+                        best = (upto, candidate)
+                    break
+        return best
+
     def read(self) -> DataFrame:
-        """All stored rows; empty before the first epoch."""
-        folders = list(self.committed_attempts().values())
+        """Stored rows: the newest base plus every epoch after it; empty before the first epoch."""
+        base = self.latest_base()
+        upto = base[0] if base else -1
+        folders = [f for e, f in sorted(self.committed_attempts().items()) if e > upto]
+        if base:
+            folders.insert(0, base[1])
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def compact(self, merge) -> int | None:
+        """Writes ``merge(all rows read now)`` as a new base covering every committed epoch.
+
+        ``merge`` must keep what readers would derive anyway (for versions,
+        the latest row per id), so the result of every view is unchanged
+        while later reads skip the merged epochs.  Returns the last epoch
+        covered, or None when there is nothing to merge.
+        """
+        epochs = self.committed_attempts()
+        if not epochs:
+            return None
+        upto = max(epochs)
+        base = self.latest_base()
+        if base and base[0] >= upto:
+            return base[0]
+        folder = f"{self._bases_path()}/upto={upto}/attempt-{uuid.uuid4().hex}"
+        merge(self.read()).select(*[F.col(f.name) for f in self.schema.fields]).write.mode(
+            "errorifexists"
+        ).parquet(folder)
+        return upto
+
 
 def store_paths(root: str) -> tuple[str, str]:
     """Checkpoint folder and store folder of a streaming job's state root."""
