@@ -34,10 +34,15 @@ def test_tag_parse_reads_two_columns(spark, small_dir):
     )
 
 
-def test_stage_dedupe_limits_before_shuffle(spark, small_dir):
+def test_stage_versions_shuffle_once_by_id(spark, small_dir):
     plan = _plan(stage_jobs.clean_stages(spark, small_dir))
+    assert plan.count("hashpartitioning(id") == 1
+    assert "WindowGroupLimit" not in plan  # no map-side sort for rare repeats
+
+
+def test_tag_dedupe_limits_before_shuffle(spark, small_dir):
+    plan = _plan(catalog_jobs.dedupe_sensor_tags(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    assert "hashpartitioning(id" in plan
 
 
 def test_flagship_broadcasts_only_sensor_side(spark, small_dir):
