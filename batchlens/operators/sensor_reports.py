@@ -72,8 +72,11 @@ def tag_description_drift(sensor_tags: DataFrame) -> DataFrame:
 
 def unused_name_overrides(sensor_tags: DataFrame, overrides: DataFrame) -> DataFrame:
     """Effective override entries whose key matches no lower-cased tag."""
-    tags = sensor_tags.select(F.lower("sensor_tagname").alias("sensor_tagname")).filter(
-        F.col("sensor_tagname").isNotNull()
+    # Distinct tags first (combined map-side), so the anti-join never moves every snapshot row.
+    tags = (
+        sensor_tags.select(F.lower("sensor_tagname").alias("sensor_tagname"))
+        .filter(F.col("sensor_tagname").isNotNull())
+        .distinct()
     )
     return override_table(overrides).join(tags, "sensor_tagname", "left_anti").select(
         "sensor_tagname", "sensor_name_edited", "ord"

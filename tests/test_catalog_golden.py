@@ -64,3 +64,17 @@ def test_sorted_catalog_positions(spark):
     # HMI ties, so the area decides first: cc < mr < ps < null.
     assert pos["mr02"] == 8
     assert max(pos[t] for t in ("cc01xx01_flow", "d_cc01cv03_temp", "cc01wdab_ph")) < pos["mr04_t1d"]
+
+
+def test_sorted_catalog_follows_keys(spark, small_dir):
+    from batchlens.plans import catalog_jobs
+
+    catalog = catalog_jobs.build_sensor_catalog(spark, small_dir)
+    pos = catalog_jobs.sorted_sensor_catalog(spark, small_dir)
+    rows = catalog.join(pos, "sensor_tagname").orderBy("pos").collect()
+    assert [r["pos"] for r in rows] == list(range(1, len(rows) + 1))
+
+    def key(r):
+        return tuple((v is None, v) for v in (r["HMI"], r["op_area_name"], r["device_kind"], r["device_number"], r["suffix"]))
+
+    assert all(key(a) <= key(b) for a, b in zip(rows, rows[1:]))
