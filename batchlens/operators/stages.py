@@ -15,8 +15,9 @@ from batchlens.config import DEFAULT, PlantConfig
 from batchlens.functions.columns import duration_hours, micros_between, to_number_or_null
 from batchlens.sources.store import broadcast_if_small
 
-# Quantile edge tables have one row per group; they are broadcast only up to this.
-MAX_BROADCAST_GROUPS = 1_000_000
+# Quantile edge tables have one row per group (a key and eleven doubles); they
+# are broadcast only up to this many rows, about 40 MB.
+MAX_BROADCAST_GROUPS = 250_000
 
 STAGE_KEYS = ("batch_id", "device_kind")
 CLEAN_COLUMNS = ("batch_id", "device_kind", "device_number", "start", "finish")
