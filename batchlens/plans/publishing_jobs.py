@@ -41,3 +41,32 @@ def write_sensor_batch_windows(spark: SparkSession, data_dir: str, windows_path:
         write_table(mt.unmatched_sensors(sensors, timeline), unmatched_path)
     finally:
         remove_own_folder(spark, scratch)
+
+
+def write_transfer_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Runs the transfer job once and writes its five outputs as tables under ``out_dir``.
+
+    Clean stages feed every output, so they are written once to a scratch
+    folder and read back, instead of re-running the stage pipeline per output.
+    """
+    from batchlens.operators import stages as st
+    from batchlens.operators import timeline as tl
+
+    p = PlantInputs(spark, data_dir)
+    scratch = scratch_folder(spark, "clean-stages")
+    try:
+        p.clean().write.parquet(scratch)
+        clean = spark.read.parquet(scratch)
+        sensors = mt.sized_sensor_side(cat.numeric_device_sensors(p.described()))
+        stage_rows = clean.select("device_kind", "device_number", "batch_id", "start", "finish")
+        outputs = {
+            "matches": mt.match_sensors_to_batches(sensors, stage_rows, columns=("id",) + mt.MATCH_COLUMNS),
+            "inbound": st.inbound_transfers(clean, p.config),
+            "outbound": st.outbound_transfers(clean, p.config),
+            "shares": st.positive_gap_share(clean, p.config),
+            "wide": tl.pivot_stages(clean, p.config),
+        }
+        for name, df in outputs.items():
+            write_table(df, f"{out_dir.rstrip('/')}/{name}")
+    finally:
+        remove_own_folder(spark, scratch)
