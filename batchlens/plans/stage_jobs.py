@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from batchlens.operators import stages as st
 from batchlens.operators import timeline as tl
 from batchlens.plans.inputs import PlantInputs
+from batchlens.sources.store import materialize
 
 
 def ingest_stage_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +25,16 @@ def clean_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return PlantInputs(spark, data_dir).clean().select(*st.CLEAN_COLUMNS)
 
 
+def _hours_table(p: PlantInputs) -> DataFrame:
+    # Edges and bins both read the current readings' hours; writing that narrow
+    # table once runs the id shuffle of the stage log once instead of twice.
+    return materialize(st.stage_hours(p.table("stage_log")))
+
+
 def stage_duration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact zero-based duration decile of every current reading within its kind."""
     p = PlantInputs(spark, data_dir)
-    hours = st.stage_hours(p.table("stage_log"))
+    hours = _hours_table(p)
     return st.quantile_bins(hours, "hours", "device_kind", q=p.config.deciles).select(
         "id", "device_kind", "hours", "decile"
     )
@@ -36,7 +43,7 @@ def stage_duration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stage_duration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration deciles from approximate quantile edges, for logs too large for exact ones."""
     p = PlantInputs(spark, data_dir)
-    hours = st.stage_hours(p.table("stage_log"))
+    hours = _hours_table(p)
     return st.quantile_bins(
         hours, "hours", "device_kind", q=p.config.deciles, approx_accuracy=p.config.approx_accuracy
     ).select("id", "device_kind", "hours", "decile")
