@@ -42,6 +42,11 @@ def current_versions(stage_log: DataFrame) -> DataFrame:
     )
 
 
+def as_current(stage_log: DataFrame, is_current: bool = False) -> DataFrame:
+    """``stage_log`` itself when it already holds one current row per id, else its current versions."""
+    return stage_log if is_current else current_versions(stage_log)
+
+
 def typed_stages(current: DataFrame) -> DataFrame:
     """Names and types stage columns: batch id, lower-cased kind, numeric device number."""
     return current.select(
@@ -61,9 +66,9 @@ def split_quarantine(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     return current.filter(placeable), current.filter(~placeable)
 
 
-def ingest_stage_rows(stage_log: DataFrame) -> DataFrame:
+def ingest_stage_rows(stage_log: DataFrame, is_current: bool = False) -> DataFrame:
     """Typed stage table: one row per id, its latest version, quarantined rows left out."""
-    good, _ = split_quarantine(current_versions(stage_log))
+    good, _ = split_quarantine(as_current(stage_log, is_current))
     return typed_stages(good).select(*INGEST_COLUMNS)
 
 
@@ -101,9 +106,13 @@ def mask_invalid(typed: DataFrame, config: PlantConfig = DEFAULT) -> DataFrame:
     )
 
 
-def masked_stages(stage_log: DataFrame, config: PlantConfig = DEFAULT) -> DataFrame:
-    """Current rows (quarantined included) without excluded kinds, invalid times blanked."""
-    typed = typed_stages(current_versions(stage_log))
+def masked_stages(stage_log: DataFrame, config: PlantConfig = DEFAULT, is_current: bool = False) -> DataFrame:
+    """Current rows (quarantined included) without excluded kinds, invalid times blanked.
+
+    With ``is_current`` the input already holds one current row per id (an
+    ingested stage table) and the id shuffle is skipped.
+    """
+    typed = typed_stages(as_current(stage_log, is_current))
     return mask_invalid(exclude_kinds(typed, config), config).select(
         "id", "batch_id", "device_kind", "device_number", "start", "finish", "invalid"
     )
@@ -131,9 +140,9 @@ def clean_stages(stage_log: DataFrame, config: PlantConfig = DEFAULT) -> DataFra
     return collapse_stages(masked_stages(stage_log, config))
 
 
-def stage_hours(stage_log: DataFrame) -> DataFrame:
+def stage_hours(stage_log: DataFrame, is_current: bool = False) -> DataFrame:
     """Current rows (quarantined included) with lower-cased kind and signed duration hours."""
-    return current_versions(stage_log).select(
+    return as_current(stage_log, is_current).select(
         "id",
         F.lower("stage").alias("device_kind"),
         duration_hours("start", "finish").alias("hours"),

@@ -15,15 +15,33 @@ from batchlens.sources.tables import read_table
 
 @dataclass(frozen=True)
 class PlantInputs:
-    """Lazily scanned inputs of one data folder, plus the derived views most jobs share."""
+    """Lazily scanned inputs of one data folder, plus the derived views most jobs share.
+
+    ``current_stages`` may hold an already-current stage table (one row per
+    reading id in the stage log's schema, for example one written once by the
+    export ingest or kept by the export stream); the stage views then skip the
+    shuffle by id that deduplicating the raw log needs.
+    """
 
     spark: SparkSession
     data_dir: str
     config: PlantConfig = DEFAULT
+    current_stages: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def stage_rows(self) -> DataFrame:
+        """The current stage table if one was given, else the raw stage log."""
+        return self.current_stages if self.current_stages is not None else self.table("stage_log")
+
+    @property
+    def stages_are_current(self) -> bool:
+        return self.current_stages is not None
+
+    def hours(self) -> DataFrame:
+        return st.stage_hours(self.stage_rows(), self.stages_are_current)
+
     # Sensor side -----------------------------------------------------------
     def catalog(self) -> DataFrame:
         return cat.sensor_catalog(self.table("sensor_tags"), self.table("name_overrides"), self.config)
@@ -36,7 +54,7 @@ class PlantInputs:
 
     # Stage side ------------------------------------------------------------
     def masked(self) -> DataFrame:
-        return st.masked_stages(self.table("stage_log"), self.config)
+        return st.masked_stages(self.stage_rows(), self.config, self.stages_are_current)
 
     def clean(self) -> DataFrame:
         return st.collapse_stages(self.masked())

@@ -13,7 +13,7 @@ from batchlens.plans.inputs import PlantInputs
 def stage_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kind: readings removed or masked by each validity rule."""
     p = PlantInputs(spark, data_dir)
-    return rp.stage_quality_report(p.table("stage_log"), p.config)
+    return rp.stage_quality_report(p.stage_rows(), p.config, p.stages_are_current)
 
 
 def multi_row_stage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def stage_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_batches_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct batches per device."""
     p = PlantInputs(spark, data_dir)
-    return rp.approx_batches_per_device(p.table("stage_log"), p.config)
+    return rp.approx_batches_per_device(p.stage_rows(), p.config, p.stages_are_current)
 
 
 def pipe_transfer_durations(spark: SparkSession, data_dir: str) -> DataFrame:

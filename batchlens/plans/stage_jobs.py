@@ -12,7 +12,8 @@ from batchlens.sources.store import materialize
 
 def ingest_stage_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed stage table: latest version per reading id, unplaceable rows left out."""
-    return st.ingest_stage_rows(PlantInputs(spark, data_dir).table("stage_log"))
+    p = PlantInputs(spark, data_dir)
+    return st.ingest_stage_rows(p.stage_rows(), p.stages_are_current)
 
 
 def mask_invalid_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def clean_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _hours_table(p: PlantInputs) -> DataFrame:
     # Edges and bins both read the current readings' hours; writing that narrow
     # table once runs the id shuffle of the stage log once instead of twice.
-    return materialize(st.stage_hours(p.table("stage_log")))
+    return materialize(p.hours())
 
 
 def stage_duration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

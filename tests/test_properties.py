@@ -84,3 +84,15 @@ def test_timeline_pivots_back_to_wide_view(spark, small_dir):
 def test_gap_shares_agree(spark, small_dir):
     share = st.positive_gap_share(st.clean_stages(read_table(spark, small_dir, "stage_log"))).first()
     assert share["inbound_share"] == share["outbound_share"]
+
+
+def test_current_stage_table_skips_the_id_shuffle(spark, small_dir):
+    from batchlens.plans.inputs import PlantInputs
+
+    raw = PlantInputs(spark, small_dir)
+    current = st.current_versions(read_table(spark, small_dir, "stage_log")).checkpoint()
+    given = PlantInputs(spark, small_dir, current_stages=current)
+    assert _same(raw.clean(), given.clean())
+    assert _same(raw.hours(), given.hours())
+    plan = given.clean()._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" not in plan
