@@ -38,23 +38,32 @@ class EpochStore:
     def _epoch_folder(self, epoch_id: int) -> str:
         return f"{self.path.rstrip('/')}/epoch={epoch_id}"
 
-    def committed_attempts(self) -> dict[int, str]:
-        """For each epoch, its first committed attempt folder (by name)."""
+    def _committed_attempt(self, epoch: int) -> str | None:
+        folder = self._epoch_folder(epoch)
+        for attempt, is_dir in sorted(list_children(self.spark, folder)):
+            candidate = f"{folder}/{attempt}"
+            if is_dir and attempt.startswith("attempt-") and is_committed(self.spark, candidate):
+                return candidate
+        return None
+
+    def committed_attempts(self, after: int = -1) -> dict[int, str]:
+        """For each epoch above ``after``, its first committed attempt folder (by name)."""
         out: dict[int, str] = {}
-        for name, is_dir in sorted(list_children(self.spark, self.path)):
+        for name, is_dir in list_children(self.spark, self.path):
             if not (is_dir and name.startswith("epoch=")):
                 continue
             epoch = int(name.split("=", 1)[1])
-            folder = self._epoch_folder(epoch)
-            for attempt, sub_is_dir in sorted(list_children(self.spark, folder)):
-                candidate = f"{folder}/{attempt}"
-                if sub_is_dir and attempt.startswith("attempt-") and is_committed(self.spark, candidate):
-                    out[epoch] = candidate
-                    break
+            if epoch > after:
+                found = self._committed_attempt(epoch)
+                if found:
+                    out[epoch] = found
         return out
 
+    def is_written(self, epoch_id: int) -> bool:
+        return self._committed_attempt(epoch_id) is not None
+
     def write(self, rows: DataFrame, epoch_id: int) -> None:
-        if epoch_id in self.committed_attempts():
+        if self.is_written(epoch_id):
             return
         folder = f"{self._epoch_folder(epoch_id)}/attempt-{uuid.uuid4().hex}"
         rows.select(*[F.col(f.name) for f in self.schema.fields]).write.mode("errorifexists").parquet(folder)
@@ -78,36 +87,39 @@ class EpochStore:
                     break
         return best
 
-    def read(self) -> DataFrame:
-        """Stored rows: the newest base plus every epoch after it; empty before the first epoch."""
+    def _folders(self, upto: int | None = None) -> list[str]:
         base = self.latest_base()
-        upto = base[0] if base else -1
-        folders = [f for e, f in sorted(self.committed_attempts().items()) if e > upto]
-        if base:
-            folders.insert(0, base[1])
+        after = base[0] if base else -1
+        epochs = self.committed_attempts(after=after)
+        folders = [f for e, f in sorted(epochs.items()) if upto is None or e <= upto]
+        return ([base[1]] if base else []) + folders
+
+    def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def read(self) -> DataFrame:
+        """Stored rows: the newest base plus every epoch after it; empty before the first epoch."""
+        return self._read(self._folders())
+
     def compact(self, merge) -> int | None:
-        """Writes ``merge(all rows read now)`` as a new base covering every committed epoch.
+        """Writes ``merge(stored rows)`` as a new base covering every epoch committed so far.
 
         ``merge`` must keep what readers would derive anyway (for versions,
         the latest row per id), so the result of every view is unchanged
-        while later reads skip the merged epochs.  Returns the last epoch
-        covered, or None when there is nothing to merge.
+        while later reads skip the merged epochs.  Exactly the epochs up to
+        the base's label are merged, even if new ones commit meanwhile.
+        Returns the last epoch covered, or None when nothing is stored.
         """
-        epochs = self.committed_attempts()
+        base = self.latest_base()
+        epochs = self.committed_attempts(after=base[0] if base else -1)
         if not epochs:
-            return None
+            return base[0] if base else None
         upto = max(epochs)
-        base = self.latest_base()
-        if base and base[0] >= upto:
-            return base[0]
         folder = f"{self._bases_path()}/upto={upto}/attempt-{uuid.uuid4().hex}"
-        merge(self.read()).select(*[F.col(f.name) for f in self.schema.fields]).write.mode(
-            "errorifexists"
-        ).parquet(folder)
+        merged = merge(self._read(self._folders(upto)))
+        merged.select(*[F.col(f.name) for f in self.schema.fields]).write.mode("errorifexists").parquet(folder)
         return upto
 
 
