@@ -178,7 +178,7 @@ def quantile_bins(
         # at most ``approx_accuracy`` values (cheap to do exactly) get exact
         # edges and only larger groups use the sketch.
         sizes = present.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-        sized = present.join(sizes, on=by)
+        sized = present.join(broadcast_if_small(sizes, MAX_BROADCAST_GROUPS), on=by)
         small = sized.filter(F.col("_n") <= approx_accuracy).groupBy(by).agg(exact)
         large = (
             sized.filter(F.col("_n") > approx_accuracy)
