@@ -96,3 +96,16 @@ def test_current_stage_table_skips_the_id_shuffle(spark, small_dir):
     assert _same(raw.hours(), given.hours())
     plan = given.clean()._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(id" not in plan
+
+
+def test_reports_do_not_depend_on_storage_order(spark, small_dir):
+    from batchlens.operators import stage_reports as rp
+
+    log = read_table(spark, small_dir, "stage_log")
+    shuffled = log.orderBy(F.rand(11)).repartition(6)
+    a, b = st.clean_stages(log), st.clean_stages(shuffled)
+    for op in (rp.device_idle_gaps, rp.device_double_bookings, rp.batch_spans, rp.process_route_counts,
+               rp.transition_gap_stats):
+        assert _same(op(a), op(b)), op.__name__
+    assert _same(rp.multi_row_stage_groups(st.masked_stages(log)), rp.multi_row_stage_groups(st.masked_stages(shuffled)))
+    assert _same(rp.stage_version_audit(log), rp.stage_version_audit(shuffled))
