@@ -14,7 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.components import connected_components
@@ -36,7 +37,20 @@ class Banding:
     seed: int = 20
 
 
-SIGNATURE = "id long, n_shingles long, set_high long, set_low long, first array<long>, second array<long>"
+SKETCH = ("sketch_0", "sketch_1", "sketch_2")
+"""Two bits of every minhash value, to compare two documents roughly."""
+
+SKETCH_BITS = 46
+"""Most bits in which sketches of a candidate pair may differ: 24 are expected at a similarity of 0.75 and 48 at 0.5,
+so a pair that reaches 0.75 is passed over with a probability of about 1 in 10,000."""
+
+CENTRES = 8
+"""Documents that each one is compared with before its group is known; the others follow once groups are."""
+
+SIGNATURE = (
+    "id long, n_shingles long, set_high long, set_low long, first array<long>, second array<long>, "
+    + ", ".join(f"{s} long" for s in SKETCH)
+)
 
 
 def _signatures(banding: Banding):
@@ -52,6 +66,7 @@ def _signatures(banding: Banding):
                 full = np.flatnonzero(sizes)
                 keys = np.zeros((len(sets), 2 * banding.halves), np.uint64)
                 prints = np.zeros((2, len(sets)), np.uint64)
+                sketch = np.zeros((len(SKETCH), len(sets)), np.uint64)
                 if len(full):
                     flat = np.concatenate([sets[i] for i in full])
                     begins = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
@@ -62,6 +77,7 @@ def _signatures(banding: Banding):
                         low = np.minimum.reduceat((short ^ masks[k]) * factors[k], begins).astype(np.uint64)
                         half = k // banding.values
                         keys[full, half] = mix(keys[full, half] * np.uint64(31) + low + np.uint64(half + 1))
+                        sketch[k % len(SKETCH), full] = sketch[k % len(SKETCH), full] << np.uint64(2) | low & np.uint64(3)
                 signed = keys.view(np.int64)
                 ends = np.arange(0, len(sets) * banding.halves + 1, banding.halves, dtype=np.int32)
                 halves = [
@@ -69,8 +85,14 @@ def _signatures(banding: Banding):
                     for part in (signed[:, : banding.halves], signed[:, banding.halves :])
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), pa.array(sizes), *map(pa.array, prints.view(np.int64)), *halves],
-                    ["id", "n_shingles", "set_high", "set_low", "first", "second"],
+                    [
+                        batch.column(0).slice(first, last - first),
+                        pa.array(sizes),
+                        *map(pa.array, prints.view(np.int64)),
+                        *halves,
+                        *map(pa.array, sketch.view(np.int64)),
+                    ],
+                    ["id", "n_shingles", "set_high", "set_low", "first", "second", *SKETCH],
                 )
 
     return run
@@ -87,10 +109,55 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, work: Workspace) -> DataFrame:
+SAMPLED_DOCUMENTS = 4000
+"""About how many documents tell which shingles are frequent; this only sets an order, any order finds all links."""
+
+
+def _frequent_shingles(sets: DataFrame, ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shingles that several documents of a sample hold, and how many do."""
+    share = min(1.0, SAMPLED_DOCUMENTS / max(1, ids.count()))
+    drawn = ids.filter(F.pmod(F.xxhash64("id", F.lit("order")), F.lit(1_000_003)) < share * 1_000_003)
+    counts = sets.join(drawn, "id", "left_semi").select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().filter("count > 2").toPandas()
+    counts = counts.sort_values("shingle")
+    return counts["shingle"].to_numpy(np.int64), counts["count"].to_numpy(np.int64)
+
+
+def _rare_shingles(frequent: Broadcast, percent: int):
+    """Each document's rarest shingles with their places, as many as must include one of any similar document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = frequent.value
+        known, counts = np.append(known, np.iinfo(np.int64).max), np.append(counts, 0)
+        for batch in batches:
+            for doc_id, shingles in zip(batch.column(0), batch.column(1)):
+                mine = shingles.values.to_numpy()
+                n = len(mine)
+                at = np.searchsorted(known, mine)
+                order = np.lexsort((mine, np.where(known[at] == mine, counts[at], 0)))
+                size = n - -(-n * percent // 100) + 1
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(size, doc_id.as_py(), np.int64)),
+                        pa.array(mine[order[:size]]),
+                        pa.array(np.arange(size, dtype=np.int32)),
+                    ],
+                    ["id", "shingle", "place"],
+                )
+
+    return run
+
+
+def _alike(x: str, y: str, percent: int) -> Column:
+    """Whether set sizes and sketches of the aliased rows ``x`` and ``y`` allow the similarity."""
+    sizes = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    differing = [F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in SKETCH]
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (sum(differing[1:], differing[0]) <= SKETCH_BITS)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = work.save(texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_rows, "id long, shingles array<long>"), "sets")
+    wanted = work.lookup(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), "wanted")
+    sets = sets.join(wanted, "id", "left_semi")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -101,9 +168,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, work: Workspace
         .filter(F.expr(f"100L * shared >= {percent}L * (sizes - shared)"))
         .select("a", "b")
     )
-    out = work.save(links, "confirmed")
-    work.drop(sets)
-    return out
+    return work.save(links, "confirmed")
 
 
 def near_duplicates(
@@ -120,11 +185,12 @@ def near_duplicates(
     and is the document to keep.
 
     Texts with equal sets collapse to one representative first.  Each
-    representative is then compared with the smallest and the largest id that
-    share its table keys, which joins up large groups with few comparisons;
-    only where a table key still holds documents of different components are
-    those compared with each other.  So no link between candidates is missed,
-    and a group of copies never becomes all its pairs.
+    representative is compared with a few of the smallest ids that share its
+    table keys, which joins up even large groups with few comparisons.  Only
+    documents whose table keys still hold several components are looked at
+    again, and compared where they share one of their rarest shingles, as all
+    similar documents do.  So no link between components is missed, while
+    neither copies nor a passage that many documents share become all pairs.
 
     Null, empty and blank texts have no shingles and link with nothing.  Rows
     that repeat an id count as one document.  Rows without an id link with
@@ -138,40 +204,52 @@ def near_duplicates(
     classes = work.save(full.groupBy(*same).agg(F.min("id").alias("class_id")), "classes")
 
     heads = full.join(classes.select(F.col("class_id").alias("id"), *same), ["id", *same], "left_semi")
-    halves = heads.select("id", "n_shingles", "second", F.posexplode("first").alias("i", "half"))
-    shared = halves.groupBy("i", "half").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    keys = (
-        halves.join(shared.select("i", "half"), ["i", "half"])
-        .select("id", "n_shingles", "i", "half", F.posexplode("second").alias("j", "other"))
-        .select("id", F.col("n_shingles").cast("int").alias("n"), F.xxhash64("i", "half", "j", "other").alias("key"))
-    )
-    keys = work.save(keys, "keys")
-    ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    ends = work.save(ends, "ends")
-    crowded = keys.join(ends, "key")
-    near = crowded.select("id", F.explode(F.array("low", "high")).alias("end")).filter("id != end")
-    pairs = work.save(near.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct(), "pairs")
-    links = _confirmed(pairs, texts, percent, work)
+    heads = work.save(heads.drop(*same), "heads")
+    rough = heads.select("id", "n_shingles", *SKETCH)
+
+    # Half keys that one document alone has cannot make a shared table key.
+    halves = heads.select("id", F.explode("first").alias("half"), F.lit(1).alias("side"))
+    halves = halves.unionByName(heads.select("id", F.explode("second").alias("half"), F.lit(2).alias("side")))
+    held = halves.groupBy("half").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    shared = halves.join(held.select("half"), "half").groupBy("id")
+    sides = shared.agg(*[F.collect_list(F.when(F.col("side") == k, F.col("half"))).alias(f"side_{k}") for k in (1, 2)])
+    keys = sides.select("id", F.explode("side_1").alias("half"), "side_2").select("id", "half", F.explode("side_2").alias("other"))
+    keys = work.save(keys.select("id", F.xxhash64("half", "other").alias("key")), "keys")
+
+    lows = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    lows = work.save(lows.select("key", "low"), "lows")
+    crowded = work.save(keys.join(lows, "key"), "crowded")
+    near = work.lookup(crowded.select("id").distinct(), "near")
+    sets = texts.join(near, "id", "left_semi").mapInArrow(_shingle_rows, "id long, shingles array<long>")
+    sets = work.save(sets, "sets")
+
+    centres = crowded.filter("id != low").groupBy("id").agg(F.collect_set("low").alias("lows"))
+    pairs = centres.select(F.explode(F.slice(F.array_sort("lows"), 1, CENTRES)).alias("a"), F.col("id").alias("b"))
+    x, y = rough.alias("x"), rough.alias("y")
+    pairs = pairs.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
+    pairs = work.save(pairs.filter(_alike("x", "y", percent)).select("a", "b"), "pairs")
+    links = _confirmed(pairs, sets, percent, work)
     found = connected_components(links, work)
 
-    placed = (
-        keys.join(ends.select("key"), "key", "left_semi")
-        .join(found.withColumnRenamed("node", "id"), "id", "left")
-        .select("key", "id", "n", F.coalesce("component", "id").alias("component"))
-    )
-    placed = work.save(placed, "placed")
+    placed = crowded.select("key", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
+    placed = work.save(placed.select("key", "id", F.coalesce("component", "id").alias("component")), "placed")
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    open_rows = work.save(placed.join(split.select("key"), "key", "left_semi"), "open")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    apart = (
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (F.col("x.id") < F.col("y.id"))
-        & (100 * F.least("x.n", "y.n").cast("long") >= percent * F.greatest("x.n", "y.n").cast("long"))
+    open_ids = work.lookup(placed.join(split.select("key"), "key", "left_semi").select("id", "component").distinct(), "open")
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(sets, open_ids.select("id")))
+    rare = sets.join(open_ids, "id", "left_semi").mapInArrow(
+        _rare_shingles(frequent, percent), "id long, shingle long, place int"
     )
-    rest = x.join(y, apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    rest = work.save(rest.join(pairs, ["a", "b"], "left_anti"), "rest")
-    more = _confirmed(rest, texts, percent, work)
+    rare = work.save(rare.join(open_ids, "id").join(rough, "id"), "rare")
+    x, y = rare.alias("x"), rare.alias("y")
+    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+    # The first shingle that both have leaves room for all that they must share.
+    needed = percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    for side in ("x", "y"):
+        apart &= (100 + percent) * (F.col(f"{side}.n_shingles") - F.col(f"{side}.place")) >= needed
+    rest = x.join(y, apart & (F.col("x.id") < F.col("y.id")) & _alike("x", "y", percent))
+    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    rest = work.save(rest.distinct().join(pairs, ["a", "b"], "left_anti"), "rest")
+    more = _confirmed(rest, sets, percent, work)
     if not more.isEmpty():
         found = connected_components(links.unionByName(more), work)
 
@@ -187,7 +265,7 @@ def near_duplicates(
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
     )
     result = work.save(result, "result")
-    work.drop(signatures, classes, keys, ends, pairs, links, found, placed, open_rows, rest, more)
+    work.drop(signatures, classes, heads, keys, lows, crowded, sets, pairs, links, found, placed, open_ids, rare, rest, more)
     return result
 
 

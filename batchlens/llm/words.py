@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 """Texts are hashed in slices of about this many bytes (one text is never split)."""
 
 _U = np.uint64

@@ -6,10 +6,15 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchlens.sources.store import remove_own_folder, scratch_folder
 
 
+LOOKUP_ROWS = 1_000_000
+"""Most rows of a table of a few numbers each that is sent to every task."""
+
+
 class Workspace:
     """One run's folder for tables that are read more than once.
 
@@ -34,6 +39,11 @@ class Workspace:
         self._tables[id(out)] = (out, path)
         return out
 
+    def lookup(self, df: DataFrame, name: str) -> DataFrame:
+        """Saves a table of ids; joins send it to every task if its counted size allows and shuffle it otherwise."""
+        out = self.save(df, name)
+        return F.broadcast(out) if out.count() <= LOOKUP_ROWS else out
+
     def drop(self, *tables: DataFrame) -> None:
         for table in tables:
             saved = self._tables.pop(id(table), None)
