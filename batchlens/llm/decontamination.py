@@ -34,7 +34,7 @@ class Retrieval:
     """
 
     step: int = 16
-    cosine: float = 0.2
+    cosine: float = 0.25
     copied: float = 0.75
     reworded: float = 0.6
     answered: float = 0.9
@@ -60,19 +60,27 @@ def _hashed(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
-def subsequence_length(item: np.ndarray, words: np.ndarray) -> int:
-    """Length of the longest common subsequence, a whole row of the table at a time in the bits of one integer."""
+def word_places(item: np.ndarray) -> dict[int, int]:
+    """Each word's places in the item, as the bits of an integer."""
     places: dict[int, int] = {}
     for k, word in enumerate(item.tolist()):
         places[word] = places.get(word, 0) | 1 << k
-    full = (1 << len(item)) - 1
+    return places
+
+
+def subsequence_length(size: int, places: dict[int, int], words: np.ndarray) -> int:
+    """Length of the longest common subsequence of an item of ``size`` words and ``words``.
+
+    A whole row of the usual table is kept in the bits of one integer.
+    """
+    full = (1 << size) - 1
     row = full
     for word in words.tolist():
         match = places.get(word)
         if match:
             both = row & match
             row = (row + both | row - both) & full
-    return len(item) - row.bit_count()
+    return size - row.bit_count()
 
 
 @dataclass(frozen=True)
@@ -167,20 +175,28 @@ def _answer(text: str | None, given: str | None) -> str:
     return sentences[-1] if sentences else ""
 
 
+def _summed_rows(rows: np.ndarray, term: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the rows of each step's known terms, some steps at a time."""
+    out = np.zeros((len(starts), rows.shape[1]), np.float32)
+    known = np.flatnonzero(term >= 0)
+    bounds = np.searchsorted(known, np.append(starts, len(term)))
+    held = np.flatnonzero(bounds[1:] > bounds[:-1])
+    for begin in range(0, len(held), 256):
+        mine = held[begin : begin + 256]
+        low, high = bounds[mine[0]], bounds[mine[-1] + 1]
+        out[mine] = np.add.reduceat(rows.take(term[known[low:high]], axis=0), bounds[mine] - low, axis=0)
+    return out
+
+
 def _search(shared, settings: Retrieval):
     step = settings.step
 
-    def matches(words: np.ndarray, at: int, k: int, index: _Index) -> tuple[float, float]:
-        item, answer = index.items[k], index.answers[k]
-        near = words[max(0, at - len(item)) : at + 2 * step + len(item)]
-        share = subsequence_length(item, near) / len(item)
-        if share >= settings.copied or share < settings.reworded or not len(answer):
-            return share, 0.0
-        return share, subsequence_length(answer, near) / len(answer)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: _Index = shared.value
+        items = [(len(i), word_places(i)) for i in index.items]
+        answers = [(len(a), word_places(a)) for a in index.answers]
         rare = float(index.weight.max()) ** 2
+        scaled = index.weight[:, None] * index.basis
         square = np.append(index.weight.astype(np.float32) ** 2, np.float32(0))
         for batch in batches:
             found: dict[tuple[int, int], tuple] = {}
@@ -201,23 +217,28 @@ def _search(shared, settings: Retrieval):
                 known[:-1] += np.where(paired[:-1], known[1:], 0)
                 total[:-1] += np.where(paired[:-1], total[1:], 0)
                 # The known words bound the cosine from above.
-                for w in np.flatnonzero((known > 0) & (known >= settings.cosine**2 * total)):
-                    begin, end = starts[w], min(starts[w] + 2 * step, bounds[owner[w] + 1])
-                    mine = term[begin:end]
-                    mine = mine[mine >= 0]
-                    latent = index.weight[mine] @ index.basis[mine]
-                    cosines = index.pieces @ latent / np.sqrt(total[w])
-                    for piece in np.flatnonzero(cosines >= settings.cosine):
-                        k, row = int(index.piece_item[piece]), first + int(owner[w])
-                        best = found.get((row, k))
-                        if best and best[0] >= 1.0:
-                            continue
-                        text = words[bounds[owner[w]] : bounds[owner[w] + 1]]
-                        at = int(begin - bounds[owner[w]])
-                        share, answered = matches(text, at, k, index)
-                        leaked = share >= settings.copied or (share >= settings.reworded and answered >= settings.answered)
-                        if leaked and (not best or share > best[0]):
-                            found[row, k] = (share, float(cosines[piece]), at)
+                near = np.flatnonzero((known > 0) & (known >= settings.cosine**2 * total))
+                if not len(near):
+                    continue
+                latent = _summed_rows(scaled, term, starts)
+                latent[:-1] += latent[1:] * paired[:-1, None]
+                cosines = latent[near] @ index.pieces.T / np.sqrt(total[near])[:, None]
+                for place, piece in zip(*(axis.tolist() for axis in np.nonzero(cosines >= settings.cosine))):
+                    w = near[place]
+                    k, row = int(index.piece_item[piece]), first + int(owner[w])
+                    best = found.get((row, k))
+                    if best and best[0] >= 1.0:
+                        continue
+                    size, places = items[k]
+                    text, text_end = bounds[owner[w]], bounds[owner[w] + 1]
+                    here = slice(max(text, starts[w] - size), min(text_end, starts[w] + 2 * step + size))
+                    near_words = words[here][term[here] >= 0]
+                    share = subsequence_length(size, places, near_words) / size
+                    leaked = share >= settings.copied
+                    if not leaked and share >= settings.reworded and answers[k][0]:
+                        leaked = subsequence_length(*answers[k], near_words) >= settings.answered * answers[k][0]
+                    if leaked and (not best or share > best[0]):
+                        found[row, k] = (share, float(cosines[place, piece]), int(starts[w] - text))
             rows = np.array([row for row, _ in found], np.int64)
             columns = list(zip(*found.values())) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(

@@ -11,15 +11,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 UNKNOWN = "und"
 """Prediction for texts without a letter."""
 
-SLICE_CHARS = 1 << 18
+SLICE_CHARS = 1 << 17
+ROWS_AT_ONCE = 256
 ORDERS = (1, 2, 3)
 
 
@@ -136,21 +138,25 @@ def score_texts(texts: list[str], model: LanguageModel) -> np.ndarray:
     return out
 
 
-def predict(text: Column, model: LanguageModel) -> Column:
-    """A struct ``lang, score`` for each text; the score is the probability of the language among those learned."""
-    if not model.languages:
-        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-
-    @F.pandas_udf("lang string, score double")
-    def classify(batch: pd.Series) -> pd.DataFrame:
-        logs = score_texts(batch.fillna("").tolist(), shared.value)
-        logs -= logs.max(axis=1, keepdims=True)
-        best = logs.argmax(axis=1)
-        return pd.DataFrame({"lang": np.array(shared.value.languages)[best], "score": 1 / np.exp(logs).sum(axis=1)})
+def _classify(shared: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model: LanguageModel = shared.value
+        names = np.array([*model.languages, UNKNOWN], object)
+        for whole in batches:
+            for begin in range(0, len(whole), ROWS_AT_ONCE):
+                batch = whole.slice(begin, ROWS_AT_ONCE)
+                lettered = np.array([flag.as_py() and bool(model.languages) for flag in batch.column(1)], bool)
+                best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
+                if lettered.any():
+                    logs = score_texts(batch.column(0).filter(pa.array(lettered)).to_pylist(), model)
+                    logs -= logs.max(axis=1, keepdims=True)
+                    best[lettered], score[lettered] = logs.argmax(axis=1), 1 / np.exp(logs).sum(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[2:], pa.array(names[best], pa.string()), pa.array(score)],
+                    [*batch.schema.names[2:], "lang_pred", "score"],
+                )
 
-    shared = SparkSession.active().sparkContext.broadcast(model)
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), classify(F.lower(text))).otherwise(unknown)
+    return run
 
 
 def identify_languages(
@@ -168,12 +174,13 @@ def identify_languages(
     ``docs`` with the names of the two new ones are replaced; repeated rows
     get equal results; an empty table stays empty.
     """
-    guess = predict(F.col(text_col), train(labelled, id_col, text_col, lang_col, settings))
-    return docs.withColumn("lang_pred", guess).select(
-        *[c for c in docs.columns if c not in ("lang_pred", "score")],
-        F.col("lang_pred.lang").alias("lang_pred"),
-        F.col("lang_pred.score").alias("score"),
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(train(labelled, id_col, text_col, lang_col, settings))
+    others = [f for f in docs.schema.fields if f.name not in ("lang_pred", "score")]
+    text = F.col(text_col)
+    lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    source = docs.select(F.lower(text).alias("_lower"), lettered.alias("_lettered"), *[F.col(f"`{f.name}`") for f in others])
+    added = StructType.fromDDL("lang_pred string, score double").fields
+    return source.mapInArrow(_classify(shared), StructType([*others, *added]))
 
 
 HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 4) = 2"
@@ -183,5 +190,6 @@ HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 4) = 2"
 def document_languages(spark, data_dir: str) -> DataFrame:
     """Predicted language of every document; ``held_out`` marks those the model has not seen."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    docs = docs.withColumn("held_out", F.coalesce(F.expr(HELD_OUT), F.lit(False)))
-    return identify_languages(docs, docs.filter("not held_out")).select("doc_id", "held_out", "lang_pred", "score")
+    held_out = F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out")
+    known = identify_languages(docs.select("doc_id", "text", held_out), docs.filter(~held_out))
+    return known.select("doc_id", "held_out", "lang_pred", "score")

@@ -32,6 +32,7 @@ CONTEXT = {
 }
 """Words that make a span of a kind more likely when they stand nearby."""
 
+ROWS_AT_ONCE = 256
 CONTEXT_CHARS = 40
 BASE_SCORE = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.8, "short_card": 0.4}
 CONTEXT_BONUS = 0.2
@@ -126,20 +127,18 @@ SPAN_TYPE = pa.list_(
 
 def _scan(masked: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(0)
-            spans, clean = [], []
-            for scalar in texts:
-                text = scalar.as_py()
-                mine = find_spans(text) if text else []
-                spans.append([dict(zip(("kind", "start", "end", "score"), s)) for s in mine])
-                if masked:
-                    clean.append(mask_spans(text, mine) if mine else text)
-            columns = [clean and pa.array(clean, pa.string()) or texts] if masked else []
-            yield pa.RecordBatch.from_arrays(
-                [*columns, *batch.columns[1:], pa.array(spans, SPAN_TYPE)],
-                [*batch.schema.names[0 if masked else 1 :], "spans"],
-            )
+        for whole in batches:
+            for begin in range(0, len(whole), ROWS_AT_ONCE):
+                batch = whole.slice(begin, ROWS_AT_ONCE)
+                texts = batch.column(0).to_pylist()
+                found = [find_spans(text) if text else [] for text in texts]
+                spans = [[dict(zip(("kind", "start", "end", "score"), s)) for s in mine] for mine in found]
+                clean = [mask_spans(text, mine) if mine else text for text, mine in zip(texts, found)] if masked else []
+                columns = [pa.array(clean, pa.string())] if masked else []
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, *batch.columns[1:], pa.array(spans, SPAN_TYPE)],
+                    [*batch.schema.names[0 if masked else 1 :], "spans"],
+                )
 
     return run
 
