@@ -8,7 +8,7 @@ match, so they are left out before windows are formed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.llm.license_texts import LICENSE_TEXTS
@@ -64,7 +64,7 @@ def scan_licenses(
     """Licences whose template a document holds by at least ``percent`` of its shingles.
 
     ``templates`` has ``license, form, text``; of several templates with one
-    form only the closest counts in a window.  Returns one row per document id,
+    form only the closest counts at a place.  Returns one row per document id,
     licence and form: ``id_col, license, form, containment, first_word``.
 
     Whole texts are scanned.  Null texts and texts under five words match
@@ -102,6 +102,9 @@ def scan_licenses(
     closest = verified.groupBy("id", "step", "window", "form").agg(
         F.max(F.struct("share", "license")).alias("best"), F.min("at").alias("at")
     )
+    # A neighbouring window may hold only a part of what this one holds whole.
+    beside = Window.partitionBy("id", "step", "form").orderBy("window").rangeBetween(-1, 1)
+    closest = closest.withColumn("most", F.max("best.share").over(beside)).filter("best.share = most")
     return closest.groupBy(F.col("id").alias(id_col), F.col("best.license").alias("license"), "form").agg(
         F.max("best.share").alias("containment"), F.min("at").alias("first_word")
     )

@@ -26,14 +26,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near duplicates."""
-    extra = near_duplicates(docs).filter("not kept").select("doc_id")
+    extra = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
+    extra = Workspace(spark, "near-duplicates").lookup(extra, "extra")
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark passage."""
     leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaked = Workspace(spark, "leaks").lookup(leaks.select("doc_id").distinct(), "documents")
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
