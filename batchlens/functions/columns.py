@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,11 @@ def micros_between(start: Column | str, finish: Column | str) -> Column:
     """Signed microseconds from ``start`` to ``finish``; null if either is null."""
     start = F.col(start) if isinstance(start, str) else start
     finish = F.col(finish) if isinstance(finish, str) else finish
-    return F.timestamp_diff("MICROSECOND", start, finish)
+    # The difference of zone-free times knows no clock changes, in any session.
+    gap = finish.cast(T.TimestampNTZType()) - start.cast(T.TimestampNTZType())
+    part = {unit: F.extract(F.lit(unit), gap) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    minutes = (part["DAY"].cast("long") * 24 + part["HOUR"]) * 60 + part["MINUTE"]
+    return minutes * 60_000_000 + (part["SECOND"] * 1_000_000).cast("long")
 
 
 def duration_hours(start: Column | str, finish: Column | str) -> Column:
@@ -37,6 +43,17 @@ def micros_since_epoch(ts: Column | str) -> Column:
     return micros_between(F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType()), ts)
 
 
+def zone_free(c: dt.datetime) -> Column:
+    """A zone-free timestamp literal, the same in every session and on every machine."""
+    return F.lit(c.isoformat(sep=" ")).cast(T.TimestampNTZType())
+
+
+def utc_time(instant: Column) -> Column:
+    """An instant as the zone-free time that a clock in UTC shows."""
+    seconds = (F.unix_micros(instant) / F.lit(1_000_000).cast("decimal(18,0)")).cast("decimal(18,6)")
+    return zone_free(dt.datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
+
+
 def blank_to_null(df: DataFrame) -> DataFrame:
     """Empty strings become null in every string column; blank-only text stays."""
     return df.select(

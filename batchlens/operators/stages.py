@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchlens.config import DEFAULT, PlantConfig
-from batchlens.functions.columns import duration_hours, micros_between, to_number_or_null
+from batchlens.functions.columns import duration_hours, micros_between, to_number_or_null, zone_free
 from batchlens.sources.store import broadcast_if_small
 
 # Quantile edge tables have one row per group (a key and eleven doubles); they
@@ -80,7 +80,7 @@ def valid_interval(start: Column, finish: Column, config: PlantConfig = DEFAULT)
         & finish.isNotNull()
         & (F.year(start) == config.valid_year)
         & (F.year(finish) == config.valid_year)
-        & ~finish.isin([F.lit(t).cast(T.TimestampNTZType()) for t in config.stuck_finishes])
+        & ~finish.isin([zone_free(t) for t in config.stuck_finishes])
         & (micros >= F.lit(int(config.min_hours * 3_600_000_000)))
         & (micros <= F.lit(int(config.max_hours * 3_600_000_000)))
     )
@@ -149,43 +149,52 @@ def stage_hours(stage_log: DataFrame, is_current: bool = False) -> DataFrame:
     )
 
 
+def quantile_edges(df: DataFrame, value: str, by: str, q: int) -> DataFrame:
+    """Distinct linearly interpolated quantiles at 0, 1/q, ..., 1 of each group, as ``_edges``.
+
+    Equal values are counted first, and a running sum over the distinct ones
+    tells which ranks each of them takes; no group is ever held as a whole.
+    """
+    counts = df.filter(F.col(value).isNotNull() & F.col(by).isNotNull()).groupBy(by, value).agg(F.count("*").alias("_n"))
+    running = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(by)
+    ranked = counts.withColumn("_upto", F.sum("_n").over(running)).withColumn("_total", F.sum("_n").over(whole))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_n")), F.col(value)))
+
+    ranks = [(F.col("_total") - 1) * F.lit(i / q) for i in range(q + 1)]
+    found = ranked.groupBy(by).agg(
+        F.max("_total").alias("_total"),
+        *[at(F.floor(r)).alias(f"_low{i}") for i, r in enumerate(ranks)],
+        *[at(F.ceil(r)).alias(f"_high{i}") for i, r in enumerate(ranks)],
+    )
+    edges = []
+    for i, rank in enumerate(ranks):
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        between = (F.ceil(rank) - rank) * low + (rank - F.floor(rank)) * high
+        edges.append(F.when(low == high, low).otherwise(between))
+    return found.select(by, F.array_distinct(F.array(*edges)).alias("_edges"))
+
+
 def quantile_bins(
     df: DataFrame,
     value: str,
     by: str,
     q: int = 10,
-    approx_accuracy: int | None = None,
     out: str = "decile",
 ) -> DataFrame:
     """Zero-based quantile bin of ``value`` within each ``by`` group.
 
     The edges are the distinct quantiles at 0, 1/q, ..., 1 of the group's
-    non-null values (exact and linearly interpolated, or approximate with the
-    given accuracy).  A value falls in bin ``max(#edges below it - 1, 0)``, so
+    non-null values, linearly interpolated.  A value falls in bin ``max(#edges below it - 1, 0)``, so
     bins are closed on the right and the first holds the minimum.  The bin is
     null for a null value or key, or when the group has under two distinct
     edges.  The edge table (one row per group) is written once, counted, and
     broadcast back onto the rows only when it is small; otherwise it is joined
     with a shuffle.
     """
-    probs = F.array(*[F.lit(i / q) for i in range(q + 1)])
-    present = df.filter(F.col(value).isNotNull() & F.col(by).isNotNull())
-    exact = F.array_distinct(F.percentile(F.col(value), probs)).alias("_edges")
-    if approx_accuracy is None:
-        edges = present.groupBy(by).agg(exact)
-    else:
-        # A sketch cannot meet a rank tolerance below one position, so groups of
-        # at most ``approx_accuracy`` values (cheap to do exactly) get exact
-        # edges and only larger groups use the sketch.
-        sizes = present.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-        sized = present.join(broadcast_if_small(sizes, MAX_BROADCAST_GROUPS), on=by)
-        small = sized.filter(F.col("_n") <= approx_accuracy).groupBy(by).agg(exact)
-        large = (
-            sized.filter(F.col("_n") > approx_accuracy)
-            .groupBy(by)
-            .agg(F.array_distinct(F.percentile_approx(F.col(value), probs, approx_accuracy)).alias("_edges"))
-        )
-        edges = small.unionByName(large)
+    edges = quantile_edges(df, value, by, q)
     v = F.col(value)
     below = F.size(F.filter(F.col("_edges"), lambda e: e < v))
     return (

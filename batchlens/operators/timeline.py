@@ -18,9 +18,6 @@ from pyspark.sql import types as T
 from batchlens.config import DEFAULT, PlantConfig
 from batchlens.functions.columns import NUMBER_PATTERN
 
-# Rule sheets are hand-kept; far more rows than this means a wrong input.
-MAX_RULES = 10_000
-
 _MEASURE_TYPES = {
     "device_number": T.DoubleType(),
     "start": T.TimestampNTZType(),
@@ -89,10 +86,7 @@ def pivot_stages(clean: DataFrame, config: PlantConfig = DEFAULT) -> DataFrame:
 
 
 def _collect_rules(rules: DataFrame) -> list:
-    rows = rules.orderBy("ord").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise RuleError(f"rule sheet has more than {MAX_RULES} rows")
-    return rows
+    return list(rules.orderBy("ord").toLocalIterator())
 
 
 def parse_device_list(text: str | None) -> tuple[float, ...]:
@@ -146,6 +140,34 @@ def add_pipe_columns(wide: DataFrame, config: PlantConfig = DEFAULT) -> DataFram
     )
 
 
+def _apply_line_rules(wide: DataFrame, rules: Sequence[LineRule]) -> DataFrame:
+    """Runs the rules over an array of the columns they name, so the plan grows with the rules alone."""
+    if not rules:
+        return wide
+    names = sorted({c for r in rules for c in (r.tested, r.written)})
+    steps = F.array(
+        *[
+            F.struct(
+                F.lit(names.index(r.tested)).alias("tested"),
+                F.lit(names.index(r.written)).alias("written"),
+                F.array(*[F.lit(d) for d in r.devices]).alias("devices"),
+                F.lit(r.line_number).cast(T.DoubleType()).alias("line"),
+            )
+            for r in rules
+        ]
+    )
+
+    def step(values: Column, rule: Column) -> Column:
+        def write(value: Column, place: Column) -> Column:
+            return F.when(place == rule["written"], rule["line"]).otherwise(value)
+
+        hit = F.array_contains(rule["devices"], F.get(values, rule["tested"]))
+        return F.when(hit, F.transform(values, write)).otherwise(values)
+
+    lined = wide.withColumn("_lines", F.aggregate(steps, F.array(*names), step))
+    return lined.select(*[F.get("_lines", F.lit(names.index(c))).alias(c) if c in names else c for c in wide.columns])
+
+
 def apply_rules(
     wide: DataFrame,
     time_rules: Sequence[TimeRule],
@@ -163,12 +185,8 @@ def apply_rules(
     exprs: dict[str, Column] = {c: F.col(c) for c in wide.columns}
     for r in time_rules:
         exprs[r.target] = exprs[r.source]
-    for r in line_rules:
-        if not r.devices:
-            continue
-        hit = exprs[r.tested].isin([F.lit(d) for d in r.devices])
-        exprs[r.written] = F.when(hit, F.lit(r.line_number).cast(T.DoubleType())).otherwise(exprs[r.written])
-    return wide.select(*[exprs[c].alias(c) for c in wide.columns])
+    timed = wide.select(*[exprs[c].alias(c) for c in wide.columns])
+    return _apply_line_rules(timed, [r for r in line_rules if r.devices])
 
 
 def wide_with_pipes(

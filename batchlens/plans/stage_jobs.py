@@ -42,12 +42,8 @@ def stage_duration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stage_duration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duration deciles from approximate quantile edges, for logs too large for exact ones."""
-    p = PlantInputs(spark, data_dir)
-    hours = _hours_table(p)
-    return st.quantile_bins(
-        hours, "hours", "device_kind", q=p.config.deciles, approx_accuracy=p.config.approx_accuracy
-    ).select("id", "device_kind", "hours", "decile")
+    """The duration deciles under their older name: counting equal durations makes exact edges cheap at any size."""
+    return stage_duration_deciles(spark, data_dir)
 
 
 def process_ordered_stages(spark: SparkSession, data_dir: str) -> DataFrame:

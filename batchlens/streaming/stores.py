@@ -46,15 +46,13 @@ class EpochStore:
                 return candidate
         return None
 
-    def committed_attempts(self, after: int = -1) -> dict[int, str]:
-        """For each epoch above ``after``, its first committed attempt folder (by name)."""
+    def committed_attempts(self, besides: frozenset[int] = frozenset()) -> dict[int, str]:
+        """For each epoch not in ``besides``, its first committed attempt folder (by name)."""
         out: dict[int, str] = {}
         for name, is_dir in list_children(self.spark, self.path):
-            if not (is_dir and name.startswith("epoch=")):
-                continue
-            epoch = int(name.split("=", 1)[1])
-            if epoch > after:
-                found = self._committed_attempt(epoch)
+            if is_dir and name.startswith("epoch="):
+                epoch = int(name.split("=", 1)[1])
+                found = None if epoch in besides else self._committed_attempt(epoch)
                 if found:
                     out[epoch] = found
         return out
@@ -71,28 +69,22 @@ class EpochStore:
     def _bases_path(self) -> str:
         return f"{self.path.rstrip('/')}/_bases"
 
-    def latest_base(self) -> tuple[int, str] | None:
-        """The committed base covering the most epochs, as (last epoch, folder)."""
+    def latest_base(self) -> tuple[frozenset[int], str] | None:
+        """The committed base that merges the most epochs: exactly which ones, and its folder."""
         best = None
         for name, is_dir in list_children(self.spark, self._bases_path()):
-            if not (is_dir and name.startswith("upto=")):
-                continue
-            upto = int(name.split("=", 1)[1])
             folder = f"{self._bases_path()}/{name}"
-            for attempt, sub_is_dir in sorted(list_children(self.spark, folder)):
-                candidate = f"{folder}/{attempt}"
-                if sub_is_dir and is_committed(self.spark, candidate):
-                    if best is None or upto > best[0]:
-                        best = (upto, candidate)
-                    break
+            if is_dir and name.startswith("rows-") and is_committed(self.spark, folder):
+                listed = self.spark.read.parquet(folder.replace("/rows-", "/epochs-"))
+                merged = frozenset(r["epoch"] for r in listed.collect())
+                if best is None or len(merged) > len(best[0]):
+                    best = (merged, folder)
         return best
 
-    def _folders(self, upto: int | None = None) -> list[str]:
+    def _folders(self) -> list[str]:
         base = self.latest_base()
-        after = base[0] if base else -1
-        epochs = self.committed_attempts(after=after)
-        folders = [f for e, f in sorted(epochs.items()) if upto is None or e <= upto]
-        return ([base[1]] if base else []) + folders
+        epochs = self.committed_attempts(base[0] if base else frozenset())
+        return ([base[1]] if base else []) + [folder for _, folder in sorted(epochs.items())]
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -100,27 +92,30 @@ class EpochStore:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self) -> DataFrame:
-        """Stored rows: the newest base plus every epoch after it; empty before the first epoch."""
+        """Stored rows: the widest base plus every epoch it lacks; empty before the first epoch."""
         return self._read(self._folders())
 
     def compact(self, merge) -> int | None:
-        """Writes ``merge(stored rows)`` as a new base covering every epoch committed so far.
+        """Writes ``merge(stored rows)`` as a new base of every epoch committed so far.
 
         ``merge`` must keep what readers would derive anyway (for versions,
         the latest row per id), so the result of every view is unchanged
-        while later reads skip the merged epochs.  Exactly the epochs up to
-        the base's label are merged, even if new ones commit meanwhile.
-        Returns the last epoch covered, or None when nothing is stored.
+        while later reads skip the merged epochs.  The base lists its epochs,
+        so one that commits later is read whatever its number.  Returns the
+        last epoch merged, or None when nothing is stored.
         """
         base = self.latest_base()
-        epochs = self.committed_attempts(after=base[0] if base else -1)
-        if not epochs:
-            return base[0] if base else None
-        upto = max(epochs)
-        folder = f"{self._bases_path()}/upto={upto}/attempt-{uuid.uuid4().hex}"
-        merged = merge(self._read(self._folders(upto)))
-        merged.select(*[F.col(f.name) for f in self.schema.fields]).write.mode("errorifexists").parquet(folder)
-        return upto
+        merged = base[0] if base else frozenset()
+        new = self.committed_attempts(merged)
+        if new:
+            run = uuid.uuid4().hex
+            merged = merged | new.keys()
+            epochs = self.spark.createDataFrame([(e,) for e in sorted(merged)], "epoch long")
+            epochs.write.mode("errorifexists").parquet(f"{self._bases_path()}/epochs-{run}")
+            rows = merge(self._read(([base[1]] if base else []) + list(new.values())))
+            rows = rows.select(*[F.col(f.name) for f in self.schema.fields])
+            rows.write.mode("errorifexists").parquet(f"{self._bases_path()}/rows-{run}")
+        return max(merged, default=None)
 
 
 def store_paths(root: str) -> tuple[str, str]:

@@ -1,0 +1,45 @@
+"""The version store reads every committed write, whatever its number and whenever it was compacted."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from batchlens.operators.timeline import LineRule, add_pipe_columns, apply_rules, pivot_stages
+from batchlens.schemas import STAGE_LOG
+from batchlens.streaming import stage_stream as ss
+
+
+def export(spark, *ids):
+    when = dt.datetime(2019, 3, 1, 8)
+    values = {"stageid": "1", "stage": "TK", "start": when, "finish": when + dt.timedelta(hours=1), "exported_at": when}
+    return spark.createDataFrame([{"id": i, "batchid": i, **values} for i in ids], STAGE_LOG)
+
+
+def stored(spark, root):
+    return sorted(r["id"] for r in ss.current_stage_tables(spark, root).stages.collect())
+
+
+def test_loads_survive_compaction_and_share_no_numbers(spark, tmp_path):
+    root = str(tmp_path / "state")
+    ss.upsert_exports(spark, export(spark, 1, 2), root, 5)
+    assert ss.compact_stage_versions(spark, root) is None
+    ss.upsert_exports(spark, export(spark, 3), root, 2)
+    ss.upsert_exports(spark, export(spark, 3), root, 2)
+    export(spark, 4, 5).write.parquet(str(tmp_path / "log"))
+    ss.run_stage_stream(spark, str(tmp_path / "log"), root)
+    ss.upsert_exports(spark, export(spark, 6), root, 0)
+    assert stored(spark, root) == [1, 2, 3, 4, 5, 6]
+    ss.compact_stage_versions(spark, root)
+    ss.upsert_exports(spark, export(spark, 7), root, 1)
+    assert stored(spark, root) == [1, 2, 3, 4, 5, 6, 7]
+    assert [(r["device_kind"], r["readings"], r["valid"]) for r in ss.quality_report_view(spark, root).collect()] == [("tk", 7, 7)]
+
+
+def test_a_thousand_line_rules_that_test_what_they_write(spark):
+    row = [(1, "tk", 0.0, None, None)]
+    clean = spark.createDataFrame(row, "batch_id long, device_kind string, device_number double, start timestamp_ntz, finish timestamp_ntz")
+    rules = [LineRule("device_number_tk", "device_number_tk", (float(i),), i + 1) for i in range(1000)]
+    got = apply_rules(add_pipe_columns(pivot_stages(clean)), [], rules).select(F.col("device_number_tk")).first()
+    assert got[0] == 1000.0
