@@ -175,16 +175,21 @@ def _answer(text: str | None, given: str | None) -> str:
     return sentences[-1] if sentences else ""
 
 
-def _summed_rows(rows: np.ndarray, term: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sums of the rows of each step's known terms, some steps at a time."""
+def _summed_rows(rows: np.ndarray, term: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Sums of the rows of the known terms in the ``wanted`` steps, some steps at a time; 0 for other steps."""
     out = np.zeros((len(starts), rows.shape[1]), np.float32)
-    known = np.flatnonzero(term >= 0)
-    bounds = np.searchsorted(known, np.append(starts, len(term)))
-    held = np.flatnonzero(bounds[1:] > bounds[:-1])
-    for begin in range(0, len(held), 256):
-        mine = held[begin : begin + 256]
-        low, high = bounds[mine[0]], bounds[mine[-1] + 1]
-        out[mine] = np.add.reduceat(rows.take(term[known[low:high]], axis=0), bounds[mine] - low, axis=0)
+    known = term[term >= 0]
+    bounds = np.append(0, np.cumsum(term >= 0))[np.append(starts, len(term))]
+    sizes = np.diff(bounds) * wanted
+    # Steps with the most known terms first, so that those with a k-th one are always a prefix.
+    order = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]
+    for begin in range(0, len(order), 256):
+        mine = order[begin : begin + 256]
+        total = rows.take(known[bounds[mine]], axis=0)
+        for k in range(1, sizes[mine[0]]):
+            longer = mine[: np.count_nonzero(sizes[mine] > k)]
+            total[: len(longer)] += rows.take(known[bounds[longer] + k], axis=0)
+        out[mine] = total
     return out
 
 
@@ -195,6 +200,7 @@ def _search(shared, settings: Retrieval):
         index: _Index = shared.value
         items = [(len(i), word_places(i)) for i in index.items]
         answers = [(len(a), word_places(a)) for a in index.answers]
+        least = min(settings.copied, settings.reworded) - 1e-9
         rare = float(index.weight.max()) ** 2
         scaled = index.weight[:, None] * index.basis
         square = np.append(index.weight.astype(np.float32) ** 2, np.float32(0))
@@ -220,7 +226,10 @@ def _search(shared, settings: Retrieval):
                 near = np.flatnonzero((known > 0) & (known >= settings.cosine**2 * total))
                 if not len(near):
                     continue
-                latent = _summed_rows(scaled, term, starts)
+                wanted = np.zeros(len(starts), bool)
+                wanted[near] = True
+                wanted[1:] |= wanted[:-1] & paired[:-1]
+                latent = _summed_rows(scaled, term, starts, wanted)
                 latent[:-1] += latent[1:] * paired[:-1, None]
                 cosines = latent[near] @ index.pieces.T / np.sqrt(total[near])[:, None]
                 for place, piece in zip(*(axis.tolist() for axis in np.nonzero(cosines >= settings.cosine))):
@@ -233,6 +242,9 @@ def _search(shared, settings: Retrieval):
                     text, text_end = bounds[owner[w]], bounds[owner[w] + 1]
                     here = slice(max(text, starts[w] - size), min(text_end, starts[w] + 2 * step + size))
                     near_words = words[here][term[here] >= 0]
+                    # Words that are missing here cannot be part of a common subsequence.
+                    if len(places.keys() - near_words.tolist()) > (1 - least) * size:
+                        continue
                     share = subsequence_length(size, places, near_words) / size
                     leaked = share >= settings.copied
                     if not leaked and share >= settings.reworded and answers[k][0]:
