@@ -219,6 +219,7 @@ def near_duplicates(
     lows = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     lows = work.save(lows.select("key", "low"), "lows")
     crowded = work.save(keys.join(lows, "key"), "crowded")
+    work.drop(keys, lows)
     near = work.lookup(crowded.select("id").distinct(), "near")
     sets = texts.join(near, "id", "left_semi").mapInArrow(_shingle_rows, "id long, shingles array<long>")
     sets = work.save(sets, "sets")
@@ -233,8 +234,10 @@ def near_duplicates(
 
     placed = crowded.select("key", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     placed = work.save(placed.select("key", "id", F.coalesce("component", "id").alias("component")), "placed")
+    work.drop(crowded)
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     open_ids = work.lookup(placed.join(split.select("key"), "key", "left_semi").select("id", "component").distinct(), "open")
+    work.drop(placed)
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(sets, open_ids.select("id")))
     rare = sets.join(open_ids, "id", "left_semi").mapInArrow(
         _rare_shingles(frequent, percent), "id long, shingle long, place int"
@@ -265,7 +268,7 @@ def near_duplicates(
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
     )
     result = work.save(result, "result")
-    work.drop(signatures, classes, heads, keys, lows, crowded, sets, pairs, links, found, placed, open_ids, rare, rest, more)
+    work.drop(signatures, classes, heads, sets, pairs, links, found, rare, rest, more)
     return result
 
 
