@@ -34,6 +34,9 @@ LOAD_LOG = _schema(("logtime", _TS), ("tablename", _S))
 SOURCE_FILES = _schema(
     ("path", _S), ("tablename", _S), ("modified_at", _TS), ("size_bytes", _L),
 )
+WORKBOOK_ROWS = _schema(
+    ("path", _S), ("row_no", _L), ("fields", T.ArrayType(_schema(("name", _S), ("value", _S)))),
+)
 
 TABLES: dict[str, T.StructType] = {
     "sensor_tags": SENSOR_TAGS,
@@ -44,4 +47,5 @@ TABLES: dict[str, T.StructType] = {
     "stage_log": STAGE_LOG,
     "load_log": LOAD_LOG,
     "source_files": SOURCE_FILES,
+    "workbook_rows": WORKBOOK_ROWS,
 }

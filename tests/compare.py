@@ -10,7 +10,7 @@ import duckdb
 
 PLANT_TABLES = (
     "sensor_tags", "name_overrides", "sensor_desc", "time_rules", "line_rules",
-    "stage_log", "load_log", "source_files",
+    "stage_log", "load_log", "source_files", "workbook_rows",
 )
 
 
