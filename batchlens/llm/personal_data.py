@@ -20,7 +20,34 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b")
+IBAN_START = re.compile(r"\b([A-Z]{2})[0-9]{2}(?=\x20?[A-Z0-9])")
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+"""Countries by the length that they prescribe for an account number."""
+
+IBAN_REST = {
+    country: re.compile(rf"(?:\x20?[A-Z0-9]){{{size - 4}}}") for size, names in IBAN_COUNTRIES.items() for country in names.split()
+}
+OTHER_IBAN_REST = re.compile(r"(?:\x20?[A-Z0-9]){11,30}\b")
+"""For countries without a known length: all that follows."""
 
 CONTEXT = {
     "email": ("mail", "contact", "correo", "kontakt"),
@@ -66,6 +93,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             free = at + 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    free = 0
+    for start in IBAN_START.finditer(text):
+        if start.start() >= free:
+            rest = IBAN_REST.get(start[1], OTHER_IBAN_REST).match(text, start.end())
+            if rest and passes_mod97((start[0] + rest[0]).replace(" ", "")):
+                free = rest.end()
+                yield start.start(), free
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, score)`` of all personal data, by kind and start.
 
@@ -94,10 +131,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
             for m in PHONE.finditer(text):
                 if 8 <= sum(c.isdigit() for c in m.group()) <= 15:
                     found.append(("phone", *m.span()))
-        for m in IBAN.finditer(text):
-            account = m.group().replace(" ", "")
-            if 15 <= len(account) <= 34 and passes_mod97(account):
-                found.append(("iban", *m.span()))
+        found += [("iban", a, b) for a, b in _ibans(text)]
         found += cards["short_card"]
     scored = []
     for kind, a, b in found:

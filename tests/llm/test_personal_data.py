@@ -53,8 +53,23 @@ def test_checksums_and_context():
     assert plain[0][3] < near[0][3]
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Public example numbers, in sentences made up for the test.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    for text, want in (
+        (f"{german} BIC COBADEFFXXX", [german]),
+        (f"{german} 2024 EUR 15", [german]),
+        (f"{british} {german} {british}X", [british, german, british]),
+        (f"REF AB12 {german}", [german]),
+        ("DE89 3704 0044 0532 0130 01 BIC COBADEFFXXX", []),
+    ):
+        assert [text[a:b] for kind, a, b, _ in find_spans(text) if kind == "iban"] == want, text
+    text = f"pay to {german} BIC COBADEFFXXX"
+    assert mask_spans(text, find_spans(text)) == "pay to <IBAN> BIC COBADEFFXXX"
+
+
 def test_long_runs_take_linear_time():
-    for text in ("a" * 300_000 + "@", "1" * 300_000, "1." * 100_000, "@" * 200_000, "+1" + " " * 300_000, "a.b@" * 50_000):
+    for text in ("a" * 300_000 + "@", "1" * 300_000, "1." * 100_000, "@" * 200_000, "+1" + " " * 300_000, "a.b@" * 50_000, "DE89 " * 60_000):
         find_spans(text)
 
 
