@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.decontamination import find_leaks
-from batchlens.llm.language_id import UNKNOWN, identify_languages
+from batchlens.llm.language_id import identify_languages
 from batchlens.llm.near_dedup import near_duplicates
 from batchlens.llm.packing import pack_by_length
 from batchlens.llm.personal_data import find_personal_data
@@ -19,8 +19,11 @@ from batchlens.llm.workspace import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without recognisable language and fills in missing language codes."""
-    known = identify_languages(docs, docs).filter(F.col("lang_pred") != UNKNOWN)
+    """Drops documents without a letter and fills in missing language codes.
+
+    Where no document has a code to learn from, the missing ones become ``und``.
+    """
+    known = identify_languages(docs.filter(F.col("text").rlike(r"\p{L}")), docs)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
