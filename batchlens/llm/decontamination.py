@@ -28,9 +28,10 @@ class Retrieval:
     Windows are two steps of ``step`` words.  An item is a candidate from
     ``cosine`` on.  It counts as leaked if its longest common subsequence with
     the document is ``copied`` of its words, or ``reworded`` of them together
-    with ``answered`` of its answer.  ``rank`` bounds the latent space and
-    ``words_per_pass`` the benchmark words that one pass over the documents
-    looks for; a larger benchmark takes more passes.
+    with ``answered`` of its answer.  One pass over the documents looks for
+    about ``passages_per_pass`` benchmark passages; a larger benchmark takes
+    more passes.  The latent space has a dimension for every passage of a pass,
+    so that similarities do not fade as the benchmark grows.
     """
 
     step: int = 16
@@ -38,8 +39,7 @@ class Retrieval:
     copied: float = 0.75
     reworded: float = 0.6
     answered: float = 0.9
-    rank: int = 256
-    words_per_pass: int = 40_000
+    passages_per_pass: int = 256
     seed: int = 3
 
 
@@ -155,17 +155,17 @@ def _summed(pieces: DataFrame, weight: np.ndarray, right: np.ndarray, inner: boo
     return total
 
 
-def latent_basis(pieces: DataFrame, weight: np.ndarray, rank: int, passages: int, seed: int) -> np.ndarray:
-    """Leading right singular vectors of the passages' TF-IDF matrix (terms by rank), by randomised range finding.
+def latent_basis(pieces: DataFrame, weight: np.ndarray, passages: int, seed: int) -> np.ndarray:
+    """Right singular vectors of the passages' TF-IDF matrix (terms by passages), by randomised range finding.
 
     Each step is one distributed pass that sums small matrices over all passages.
     """
-    width = min(rank + 8, passages, len(weight))
+    width = min(passages, len(weight))
     spread = np.random.default_rng(seed).standard_normal((len(weight), width))
     for _ in range(2):
         spread, _ = np.linalg.qr(_summed(pieces, weight, spread, inner=False))
     values, turn = np.linalg.eigh(_summed(pieces, weight, spread, inner=True))
-    return (spread @ turn[:, np.argsort(-values)[:rank]]).astype(np.float32)
+    return (spread @ turn[:, np.argsort(-values)]).astype(np.float32)
 
 
 def _answer(text: str | None, given: str | None) -> str:
@@ -288,9 +288,9 @@ def find_leaks(
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
     items = items.filter(r"item_id is not null and text rlike '[\\p{L}\\p{N}]'").distinct()
-    size = F.size(F.split("text", r"\s+"))
-    passes = items.agg(F.sum(size)).first()[0] or 0
-    passes = -(-passes // settings.words_per_pass)
+    passages = F.ceil(F.size(F.split("text", r"\s+")) / PIECE_WORDS)
+    passes = items.agg(F.sum(passages)).first()[0] or 0
+    passes = -(-passes // settings.passages_per_pass)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.lower(text_col).alias("text"))
     schema = "doc_id long, item_id long, common_share double, cosine double, first_word long"
     results = []
@@ -326,7 +326,7 @@ def _build_index(texts: DataFrame, rows: list, settings: Retrieval, work: Worksp
             owner.append(k)
     table = work.spark.createDataFrame([(p,) for p in pieces], "terms array<int>").repartition(SVD_TASKS)
     table = work.save(table, "passages")
-    basis = latent_basis(table, weight, settings.rank, len(pieces), settings.seed)
+    basis = latent_basis(table, weight, len(pieces), settings.seed)
     latent = np.zeros((len(pieces), basis.shape[1]), np.float32)
     for begin in range(0, len(pieces), 64):
         rows_, terms_, values = _weighted_rows(pieces[begin : begin + 64], weight)

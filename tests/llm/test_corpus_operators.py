@@ -114,6 +114,24 @@ def test_leaks_verbatim_and_changed(spark, prose):
     assert find_leaks(table.limit(0), benchmark).count() == 0
 
 
+def test_leaks_of_a_large_benchmark(spark, prose):
+    rng = random.Random(8)
+    items = [(k, prose(rng.randint(12, 40), 5000 + k)) for k in range(1100)]
+    docs = []
+    for k, text in items:
+        words = text.split()
+        for at in rng.sample(range(len(words)), len(words) // 5):
+            words[at] = f"new{at}"
+        around = [" ".join(f"w{rng.randrange(9000)}" for _ in range(40)) for _ in range(3)]
+        docs.append((k, f"{around[0]} {text} {around[1]}"))
+        docs.append((k + 10_000, f"{around[1]} {' '.join(words)} {around[2]}"))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert [k for k, _ in items if (k, k) not in pairs] == []
+    # A short item of common words can stay unlike a window that is otherwise full of rare ones.
+    assert sum((k + 10_000, k) not in pairs for k, _ in items) <= 5
+
+
 def test_subsequence_length():
     item, words = np.array([1, 2, 3, 2, 5]), np.array([9, 2, 3, 1, 2, 5, 5])
     assert subsequence_length(5, word_places(item), words) == 4
