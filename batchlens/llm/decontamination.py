@@ -3,8 +3,8 @@
 A randomised singular value decomposition of the benchmark's TF-IDF passages,
 computed in distributed passes, gives a latent space.  Windows of every
 document that lie near a benchmark item in it are compared word by word: a
-long common subsequence settles verbatim copies, and the item's answer must
-also appear where the wording has changed more.
+long common subsequence settles verbatim copies, and the item's answer, or its
+rarest words, must also appear where the wording has changed more.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ class Retrieval:
     Windows are two steps of ``step`` words.  An item is a candidate from
     ``cosine`` on.  It counts as leaked if its longest common subsequence with
     the document is ``copied`` of its words, or ``reworded`` of them together
-    with ``answered`` of its answer.  One pass over the documents looks for
+    with ``answered`` of its answer or, if none is given, ``reworded`` of its
+    rarest words.  One pass over the documents looks for
     about ``passages_per_pass`` benchmark passages; a larger benchmark takes
     more passes.  The latent space has a dimension for every passage of a pass,
     so that similarities do not fade as the benchmark grows.
@@ -90,6 +91,7 @@ class _Index:
     item_ids: np.ndarray
     items: list[np.ndarray]
     answers: list[np.ndarray]
+    answer_shares: list[float]
     piece_item: np.ndarray
     pieces: np.ndarray
     place: np.ndarray
@@ -168,11 +170,9 @@ def latent_basis(pieces: DataFrame, weight: np.ndarray, passages: int, seed: int
     return (spread @ turn[:, np.argsort(-values)]).astype(np.float32)
 
 
-def _answer(text: str | None, given: str | None) -> str:
-    if given:
-        return given
-    sentences = [s for s in (text or "").replace("\n", " ").split(". ") if s.strip(" .")]
-    return sentences[-1] if sentences else ""
+def rarest_words(item: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The fifth of the item's words with the greatest weights, three at least, in the item's order."""
+    return item[np.sort(np.argsort(-weight, kind="stable")[: max(3, -(-len(item) // 5))])]
 
 
 def _summed_rows(rows: np.ndarray, term: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -248,7 +248,8 @@ def _search(shared, settings: Retrieval):
                     share = subsequence_length(size, places, near_words) / size
                     leaked = share >= settings.copied
                     if not leaked and share >= settings.reworded and answers[k][0]:
-                        leaked = subsequence_length(*answers[k], near_words) >= settings.answered * answers[k][0]
+                        # An answer may have words that no item has.
+                        leaked = subsequence_length(*answers[k], words[here]) >= index.answer_shares[k] * answers[k][0] - 1e-9
                     if leaked and (not best or share > best[0]):
                         found[row, k] = (share, float(cosines[place, piece]), int(starts[w] - text))
             rows = np.array([row for row, _ in found], np.int64)
@@ -277,7 +278,7 @@ def find_leaks(
     """Documents that hold benchmark items: ``id_col, item_id, common_share, cosine, first_word``.
 
     ``benchmark`` has ``item_id, text`` and optionally ``answer``; without one
-    an item's last sentence stands for its answer.  Whole documents are read,
+    an item's rarest words stand for its answer.  Whole documents are read,
     and each document id and item gives one row, that of the closest place.
     Null and blank texts match nothing, on either side; items without an id
     are ignored; repeated documents and items give one row; an empty table or
@@ -333,9 +334,11 @@ def _build_index(texts: DataFrame, rows: list, settings: Retrieval, work: Worksp
         np.add.at(latent, begin + rows_, values[:, None].astype(np.float32) * basis[terms_])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
     work.drop(table)
-    answers = _hashed([_answer(r["text"], r["answer"]).lower() for r in rows])
+    answers = _hashed([(r["answer"] or "").lower() for r in rows])
+    shares = [settings.answered if len(a) else settings.reworded for a in answers]
+    answers = [a if len(a) else rarest_words(i, weight[place[_terms(i)]]) for a, i in zip(answers, items)]
     ids = np.array([r["item_id"] for r in rows])
-    return _Index(ids, items, answers, np.array(owner), latent, place, weight.astype(np.float32), basis)
+    return _Index(ids, items, answers, shares, np.array(owner), latent, place, weight.astype(np.float32), basis)
 
 
 def leaked_documents(spark, data_dir: str) -> DataFrame:

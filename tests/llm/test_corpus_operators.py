@@ -114,6 +114,18 @@ def test_leaks_verbatim_and_changed(spark, prose):
     assert find_leaks(table.limit(0), benchmark).count() == 0
 
 
+def test_reworded_leaks_need_the_answer_or_the_rarest_words(spark, prose):
+    common = [f"common{k}" for k in range(16)]
+    item = [*common[:8], "zebra", "quartz", *common[8:], "violin", "harbour"]
+    reworded = ["other" if w in common[::3] else w for w in item]  # 14 of 20 words stay
+    template = ["other" if w not in common[:14] else w for w in item]  # as many, without the rare ones
+    docs = [(1, reworded), (2, template), (3, [*reworded, "forty", "two"])] + [(k, common[::-1]) for k in range(10, 40)]
+    docs = spark.createDataFrame([(k, f"{prose(20, k)} {' '.join(words)}") for k, words in docs], "doc_id long, text string")
+    for answer, want in ((None, {1, 3}), ("forty two", {3})):
+        benchmark = spark.createDataFrame([(7, " ".join(item), answer)], "item_id long, text string, answer string")
+        assert {r.doc_id for r in find_leaks(docs, benchmark).collect()} == want
+
+
 def test_leaks_of_a_large_benchmark(spark, prose):
     rng = random.Random(8)
     items = [(k, prose(rng.randint(12, 40), 5000 + k)) for k in range(1100)]
