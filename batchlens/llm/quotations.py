@@ -1,7 +1,7 @@
 """Conversations from mail-like messages, linked by the passages that replies quote.
 
 Quoted lines carry one mark per level.  Every quoted passage is normalised and
-hashed, and finds the message that first wrote it; the outermost level names
+hashed, and finds the message that last wrote it; the outermost level names
 the message answered.  The result has each message's own words in reply order.
 """
 
@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.llm.workspace import Workspace
@@ -21,6 +21,8 @@ MARKS = re.compile(r"^(?:[ \t]?[>|])+")
 HEADING = re.compile(r"^\s*(?:on\b.*\bwrote|am\b.*\bschrieb.*|le\b.*\ba écrit|el\b.*\bescribió)\s*:\s*$", re.IGNORECASE)
 """Lines that mail programs put above a quotation."""
 
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])\s*")
+
 
 def quote_passages(text: str) -> list[tuple[int, str]]:
     """``(level, passage)`` of a message: runs of lines of one quote level, split at blank lines.
@@ -49,7 +51,19 @@ def passage_hash(passage: str) -> int:
     return int.from_bytes(hashlib.blake2b(plain.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-PARSED = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("size", pa.int32())]))
+def passage_parts(passage: str) -> list[tuple[int, str]]:
+    """``(grain, part)``: the whole passage as grain 0, its sentences as 1 and its lines as 2, where it has several."""
+    parts = [(0, passage)]
+    for grain, some in ((1, SENTENCE_END.split(passage.replace("\n", " "))), (2, passage.split("\n"))):
+        some = [part for part in some if part.strip()]
+        if len(some) > 1:
+            parts += [(grain, part) for part in some]
+    return parts
+
+
+PARSED = pa.list_(
+    pa.struct([("level", pa.int32()), ("passage", pa.int32()), ("grain", pa.int32()), ("hash", pa.int64()), ("size", pa.int32())])
+)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +72,13 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column(2).to_pylist():
             passages = quote_passages(text or "")
             own.append("\n\n".join(p for level, p in passages if level == 0))
-            parts.append([{"level": level, "hash": passage_hash(p), "size": len(p)} for level, p in passages])
+            parts.append(
+                [
+                    {"level": level, "passage": k, "grain": grain, "hash": passage_hash(part), "size": len(part)}
+                    for k, (level, passage) in enumerate(passages)
+                    for grain, part in passage_parts(passage)
+                ]
+            )
         columns = [batch.column(0), batch.column(1), pa.array(own, pa.string()), pa.array(parts, PARSED)]
         yield pa.RecordBatch.from_arrays(columns, ["place", "number", "own_text", "passages"])
 
@@ -77,7 +97,8 @@ def link_quotations(
     distance from it.  Sorting by conversation, depth and number gives reply order.
 
     Passages are looked up within a place; one written several times belongs to
-    its first writer.  Null and empty texts quote nothing.  Of rows that repeat
+    its latest writer before the reply, and one that nobody wrote as a whole
+    passage is looked up by its sentences, then by its lines.  Null and empty texts quote nothing.  Of rows that repeat
     a place and number, the greatest text counts.  Rows without a place or
     number are left out.  Further columns are ignored; an empty table stays empty.
     """
@@ -85,12 +106,16 @@ def link_quotations(
     rows = messages.select(F.col(place_col).alias("place"), F.col(number_col).cast("long").alias("number"), F.col(text_col).alias("text"))
     rows = rows.filter("place is not null and number is not null").groupBy("place", "number").agg(F.max("text").alias("text"))
     kind = rows.schema["place"].dataType.simpleString()
-    schema = f"place {kind}, number long, own_text string, passages array<struct<level: int, hash: long, size: int>>"
+    schema = f"place {kind}, number long, own_text string, passages array<struct<level: int, passage: int, grain: int, hash: long, size: int>>"
     parsed = work.save(rows.mapInArrow(_parse, schema), "parsed")
 
     passages = parsed.select("place", "number", F.explode("passages").alias("p")).select("place", "number", "p.*")
-    written = passages.filter("level = 0").groupBy("place", "hash").agg(F.min("number").alias("writer"))
-    quoted = passages.filter("level > 0").join(written, ["place", "hash"]).filter("writer < number")
+    earlier = Window.partitionBy("place", "hash").orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
+    whole = F.max(F.when(F.expr("level = 0 and grain = 0"), F.col("number"))).over(earlier)
+    part = F.max(F.when(F.expr("level = 0"), F.col("number"))).over(earlier)
+    quoted = passages.withColumn("writer", F.coalesce(whole, part)).filter("level > 0 and writer is not null")
+    coarsest = F.min("grain").over(Window.partitionBy("place", "number", "passage"))
+    quoted = quoted.withColumn("coarsest", coarsest).filter("grain = coarsest")
     votes = quoted.groupBy("place", "number", "level", "writer").agg(F.sum("size").alias("size"))
     nearest = F.max(F.struct(-F.col("level"), "size", -F.col("writer"), "writer")).alias("best")
     answers = votes.groupBy("place", "number").agg(nearest).select("place", "number", F.col("best.writer").alias("answers"))

@@ -269,3 +269,18 @@ def test_quotation_chain(spark):
         5: (None, 5, 0, "elsewhere"),
         6: (None, 6, 0, ""),
     }
+
+
+def test_quotations_of_repeated_and_partial_passages(spark):
+    # A made-up exchange for the test.
+    mails = [
+        (1, "Thanks, that works."),
+        (2, "Is the pump on?\nIt was off. Please look again."),
+        (3, "Thanks, that works."),
+        (4, "> Thanks, that works.\ngood"),
+        (5, "> It was off.\nnow it is on"),
+        (6, "> Is the pump on?\n> [...]\nyes"),
+        (7, "Thanks, that works."),
+    ]
+    rows = link_quotations(spark.createDataFrame([("a", *m) for m in mails], "place string, number long, text string"))
+    assert {r.number: r.answers for r in rows.collect()} == {1: None, 2: None, 3: None, 4: 3, 5: 2, 6: 2, 7: None}
