@@ -1,9 +1,8 @@
 """Licence texts and notices inside documents, found with DataFrame functions alone.
 
-Documents are read in overlapping windows of words.  MinHash bands of a
-window's shingles retrieve templates; the share of the template's shingles that
-the window holds then decides.  Shingles that no template has cannot help a
-match, so they are left out before windows are formed.
+Documents are read in overlapping windows of words.  Every shingle looks up the
+templates that have it, and the share of a template's shingles that a window
+holds decides, so that a notice of a few words is never missed.
 """
 
 from __future__ import annotations
@@ -15,11 +14,7 @@ from batchlens.llm.license_texts import LICENSE_TEXTS
 
 SHINGLE_WORDS = 5
 
-BANDS = 24
-"""Bands of one minhash value each.  A window whose known shingles are similar to a template's by 0.2 shares a
-band with it with a probability of 0.995; from 0.75 on a miss has a probability under 1e-14."""
-
-STRIDES = (16, 64, 256, 1024)
+STRIDES = (16, 64, 256, 1024, 4096, 16384)
 """Steps between windows, each two steps long: a template of up to one step lies whole inside some window."""
 
 MAX_TEMPLATE_SHINGLES = 100_000
@@ -39,32 +34,35 @@ def _starts(words: Column) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _bands(shingles: Column) -> Column:
-    def least(band: int) -> Column:
-        return F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, F.lit(band))))
-
-    return F.array(*[least(band) for band in range(BANDS)])
+def _shingles(text: Column) -> Column:
+    # Bound as a lambda variable, the words are split once and not again for every shingle.
+    each = F.transform(F.array(_words(text)), lambda words: F.transform(_starts(words), lambda i: _shingle(words, i)))
+    return F.get(each, F.lit(0))
 
 
 def template_table(templates: DataFrame) -> DataFrame:
     """Templates ``license, form, text`` with their distinct shingles, count and window step."""
-    worded = templates.select("license", "form", _words(F.col("text")).alias("words"))
-    hashed = worded.select(
-        "license",
-        "form",
-        F.array_distinct(F.transform(_starts(F.col("words")), lambda i: _shingle(F.col("words"), i))).alias("shingles"),
-    ).filter("size(shingles) > 0")
+    hashed = templates.select("license", "form", F.array_distinct(_shingles(F.col("text"))).alias("shingles"))
+    hashed = hashed.filter("size(shingles) > 0")
     step = F.coalesce(*[F.when(F.size("shingles") <= s, F.lit(s)) for s in STRIDES])
     return hashed.select("*", F.size("shingles").alias("parts"), step.alias("step"))
 
 
+def _apart(k: int, known: list[dict]) -> list[tuple[int, list[int]]]:
+    """The shingles that tell a template from each related one of its form."""
+    mine = set(known[k]["shingles"])
+    others = [(o, set(t["shingles"])) for o, t in enumerate(known) if o != k and t["form"] == known[k]["form"]]
+    return [(o, sorted(mine - theirs)) for o, theirs in others if mine & theirs]
+
+
 def scan_licenses(
     docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75
 ) -> DataFrame:
     """Licences whose template a document holds by at least ``percent`` of its shingles.
 
-    ``templates`` has ``license, form, text``; of several templates with one
-    form only the closest counts at a place.  Returns one row per document id,
+    ``templates`` has ``license, form, text``.  Of several templates with one
+    form only the closest counts at a place, and another one beside it if the
+    wording that tells it from the closest is there too.  Returns one row per document id,
     licence and form: ``id_col, license, form, containment, first_word``.
 
     Whole texts are scanned.  Null texts and texts under five words match
@@ -76,37 +74,29 @@ def scan_licenses(
     if sum(t["parts"] for t in known) > MAX_TEMPLATE_SHINGLES or any(t["step"] is None for t in known):
         raise ValueError("templates are too long or too many for one pass")
     spark = docs.sparkSession
-    schema = "license string, form string, shingles array<long>, parts int, step int"
-    table = spark.createDataFrame([tuple(t[c] for c in ("license", "form", "shingles", "parts", "step")) for t in known], schema)
-    shingles = sorted({h for t in known for h in t["shingles"]}) or [0]
-    steps = sorted({t["step"] for t in known}) or [STRIDES[0]]
-
-    worded = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
-    words = F.col("words")
-    places = F.filter(_starts(words), lambda i: _shingle(words, i).isin(shingles))
-    hits = F.transform(places, lambda i: F.struct(i.alias("at"), _shingle(words, i).alias("shingle")))
-    hits = worded.select("id", F.explode(hits).alias("hit")).select("id", "hit.at", "hit.shingle")
-    covering = F.explode(F.array(*[F.struct(F.lit(s).alias("step"), F.lit(k).alias("back")) for s in steps for k in (0, 1)]))
-    placed = hits.select("*", covering.alias("w")).select(
-        "id", "at", "shingle", "w.step", (F.floor(F.col("at") / F.col("w.step")) - F.col("w.back")).alias("window")
-    )
-    windows = placed.groupBy("id", "step", "window").agg(F.collect_set("shingle").alias("held"), F.min("at").alias("at"))
-
-    banded = windows.select("*", F.posexplode(_bands(F.col("held"))).alias("band", "value"))
-    lookup = table.select("*", F.posexplode(_bands(F.col("shingles"))).alias("band", "value"))
-    retrieved = banded.join(F.broadcast(lookup), ["step", "band", "value"])
-    share = F.size(F.array_intersect("held", "shingles")) / F.col("parts")
-    verified = retrieved.select("id", "step", "window", "at", "license", "form", share.alias("share")).filter(
-        F.col("share") * 100 >= percent
-    )
-    closest = verified.groupBy("id", "step", "window", "form").agg(
-        F.max(F.struct("share", "license")).alias("best"), F.min("at").alias("at")
+    steps = {t["form"]: max(o["step"] for o in known if o["form"] == t["form"]) for t in known}
+    rows = [(k, t["license"], t["form"], t["parts"], _apart(k, known)) for k, t in enumerate(known)]
+    apart = "array<struct<other: int, shingles: array<long>>>"
+    table = spark.createDataFrame(rows, f"template int, license string, form string, parts int, apart {apart}")
+    rows = [(h, k, steps[t["form"]]) for k, t in enumerate(known) for h in t["shingles"]]
+    lookup = spark.createDataFrame(rows, "shingle long, template int, step int")
+
+    shingles = docs.select(F.col(id_col).alias("id"), F.posexplode_outer(_shingles(F.col(text_col))).alias("at", "shingle"))
+    window = F.floor(F.col("at") / F.col("step"))
+    placed = shingles.join(F.broadcast(lookup), "shingle").select(
+        "id", "template", "at", "shingle", F.explode(F.array(window, window - 1)).alias("window")
     )
+    held = placed.groupBy("id", "template", "window").agg(F.collect_set("shingle").alias("held"), F.min("at").alias("at"))
+    verified = held.join(F.broadcast(table), "template").withColumn("share", F.size("held") / F.col("parts"))
+    verified = verified.filter(F.col("share") * 100 >= percent)
+    verified = verified.withColumn("rank", F.struct(F.size("held").alias("n"), "share", "template"))
     # A neighbouring window may hold only a part of what this one holds whole.
-    beside = Window.partitionBy("id", "step", "form").orderBy("window").rangeBetween(-1, 1)
-    closest = closest.withColumn("most", F.max("best.share").over(beside)).filter("best.share = most")
-    return closest.groupBy(F.col("id").alias(id_col), F.col("best.license").alias("license"), "form").agg(
-        F.max("best.share").alias("containment"), F.min("at").alias("first_word")
+    beside = Window.partitionBy("id", "form").orderBy("window").rangeBetween(-1, 1)
+    verified = verified.withColumn("rivals", F.collect_list("rank").over(beside))
+    closer = f"""exists(rivals, r -> r > rank and exists(apart, a -> a.other = r.template and (size(a.shingles) = 0
+        or size(array_intersect(held, a.shingles)) * 100 < {float(percent)} * size(a.shingles))))"""
+    return verified.filter(~F.expr(closer)).groupBy(F.col("id").alias(id_col), "license", "form").agg(
+        F.max("share").alias("containment"), F.min("at").alias("first_word")
     )
 
 

@@ -163,6 +163,20 @@ def test_licenses(spark, prose):
     assert {(r.doc_id, r.license, r.containment) for r in got} == {(1, "MIT", 1.0), (2, "GPL-2.0", 1.0)}
 
 
+def test_closest_license_and_short_notices(spark, prose):
+    notices = " ".join(text for _, form, text in LICENSE_TEXTS if form.endswith("notice"))
+    docs = [(k, f"{prose(7, k)} {text} {prose(30, k + 99)}") for k, (_, _, text) in enumerate(LICENSE_TEXTS)]
+    docs += [(100 + k, f"{prose(k, k)} {notices}") for k in range(16)]
+    templates = spark.createDataFrame(LICENSE_TEXTS, "license string, form string, text string")
+    found = {}
+    for r in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string"), templates).collect():
+        found.setdefault(r.doc_id, set()).add((r.license, r.form))
+    for k, (name, form, _) in enumerate(LICENSE_TEXTS):
+        assert {n for n, f in found[k] if f == form} == {name}, (name, form)
+    every = {(name, form) for name, form, _ in LICENSE_TEXTS if form.endswith("notice")}
+    assert all(found[100 + k] == every for k in range(16))
+
+
 def test_best_buckets_by_brute_force():
     from itertools import combinations
 
