@@ -173,6 +173,7 @@ def test_closest_license_and_short_notices(spark, prose):
         found.setdefault(r.doc_id, set()).add((r.license, r.form))
     for k, (name, form, _) in enumerate(LICENSE_TEXTS):
         assert {n for n, f in found[k] if f == form} == {name}, (name, form)
+    assert {"GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"} <= {n for n, _, _ in LICENSE_TEXTS}
     every = {(name, form) for name, form, _ in LICENSE_TEXTS if form.endswith("notice")}
     assert all(found[100 + k] == every for k in range(16))
 
