@@ -32,10 +32,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _byte_values(blanks: list[int]) -> np.ndarray:
-    """A random value for every byte, equal for both cases of a letter and 0 for blanks."""
+def _byte_values(blanks: list[int], cased: bool = False) -> np.ndarray:
+    """A random value for every byte, 0 for blanks and, unless ``cased``, equal for both cases of a letter."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+    if not cased:
+        values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     values[blanks] = 0
     return values
 
@@ -43,6 +44,9 @@ def _byte_values(blanks: list[int]) -> np.ndarray:
 SPACED = _byte_values(_BLANKS)
 """Byte values for words between white space."""
 
+CASED = _byte_values(_BLANKS, cased=True)
+"""Byte values for words between white space whose case counts."""
+
 UNPUNCTUATED = _byte_values([b for b in range(128) if not chr(b).isalnum()])
 """Byte values for words between anything in ASCII but letters and digits."""
 
