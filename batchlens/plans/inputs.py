@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.config import DEFAULT, PlantConfig
+from batchlens.functions.columns import blank_to_null
 from batchlens.operators import catalog as cat
 from batchlens.operators import stages as st
 from batchlens.operators import timeline as tl
+from batchlens.schemas import TABLES
+from batchlens.sources.files import read_csv
 from batchlens.sources.tables import read_table
+from batchlens.sources.workbooks import read_workbooks
 
 
 @dataclass(frozen=True)
@@ -69,3 +74,21 @@ class PlantInputs:
     def timeline(self) -> DataFrame:
         time_rules, line_rules = self.rules()
         return tl.batch_timeline(self.clean(), time_rules, line_rules, self.config)
+
+
+WORKBOOK_SHEETS = ("sensor_tags", "sensor_desc")
+
+
+@dataclass(frozen=True)
+class RawPlantFiles(PlantInputs):
+    """The same inputs read from raw files, with no prepared tables in between.
+
+    ``data_dir`` has a folder for each input: ``sensor_tags`` and ``sensor_desc``
+    hold workbooks, the others headed CSV files.  Columns are found by header
+    name.  Rows are numbered by file path, then as they stand in the file, and
+    that order decides which entry wins.  Empty cells and empty texts are null.
+    """
+
+    def table(self, name: str) -> DataFrame:
+        read = read_workbooks if name in WORKBOOK_SHEETS else read_csv
+        return blank_to_null(read(self.spark, os.path.join(self.data_dir, name), TABLES[name]))

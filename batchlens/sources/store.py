@@ -56,6 +56,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(side) if side.count() <= max_rows else side
 
 
+def rewrite(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new scratch folder and read back as a plain table.
+
+    For results that feed the next round of a loop: a checkpoint keeps what the
+    planner knows about its columns, and that multiplies from round to round.
+    """
+    path = scratch_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def state_folder(spark: SparkSession, job: str, *identity: str) -> str:
     """A stable folder for a job's state, keyed by the job name and its inputs.
 
