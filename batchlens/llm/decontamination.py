@@ -1,9 +1,10 @@
 """Benchmark passages inside documents, verbatim or reworded, by latent semantic retrieval.
 
 A randomised singular value decomposition of the benchmark's TF-IDF passages,
-computed in distributed passes, gives a latent space.  Windows of every
-document that lie near a benchmark item in it are compared word by word: a
-long common subsequence settles verbatim copies, and the item's answer, or its
+computed in distributed passes, gives a latent space with far fewer dimensions
+than passages.  Windows of every document that lie near a benchmark item in it,
+or hold one of its rarest word sequences, are compared word by word: a long
+common subsequence settles verbatim copies, and the item's answer, or its
 rarest words, must also appear where the wording has changed more.
 """
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.words import UNPUNCTUATED, hash_words, text_slices
+from batchlens.llm.words import UNPUNCTUATED, hash_words, mix, text_slices
 from batchlens.llm.workspace import Workspace
 
 
@@ -29,10 +30,9 @@ class Retrieval:
     ``cosine`` on.  It counts as leaked if its longest common subsequence with
     the document is ``copied`` of its words, or ``reworded`` of them together
     with ``answered`` of its answer or, if none is given, ``reworded`` of its
-    rarest words.  One pass over the documents looks for
-    about ``passages_per_pass`` benchmark passages; a larger benchmark takes
-    more passes.  The latent space has a dimension for every passage of a pass,
-    so that similarities do not fade as the benchmark grows.
+    rarest words.  The latent space has ``rank`` dimensions, and fewer than
+    passages.  One pass over the documents looks for about
+    ``passages_per_pass`` benchmark passages, which bounds what a task holds.
     """
 
     step: int = 16
@@ -40,13 +40,15 @@ class Retrieval:
     copied: float = 0.75
     reworded: float = 0.6
     answered: float = 0.9
-    passages_per_pass: int = 256
+    rank: int = 128
+    passages_per_pass: int = 4096
     seed: int = 3
 
 
 TERM_BITS = 20
 PIECE_WORDS = 48
 SVD_TASKS = 4
+SEQUENCE_WORDS = 3
 
 
 def _terms(hashes: np.ndarray) -> np.ndarray:
@@ -84,6 +86,21 @@ def subsequence_length(size: int, places: dict[int, int], words: np.ndarray) ->
     return size - row.bit_count()
 
 
+def _sequences(words: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of ``SEQUENCE_WORDS`` words."""
+    rolled = np.zeros(max(0, len(words) - SEQUENCE_WORDS + 1), np.uint64)
+    for k in range(SEQUENCE_WORDS):
+        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + words[k : k + len(rolled)]
+    return mix(rolled)
+
+
+def rare_sequences(item: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The half of an item's word sequences that are made of its rarest words."""
+    found = _sequences(item)
+    rarity = np.convolve(weight, np.ones(SEQUENCE_WORDS), "valid") if len(found) else np.empty(0)
+    return np.unique(found[np.argsort(-rarity, kind="stable")[: -(-len(found) // 2)]])
+
+
 @dataclass(frozen=True)
 class _Index:
     """What the search needs of the benchmark items of one pass."""
@@ -97,6 +114,8 @@ class _Index:
     place: np.ndarray
     weight: np.ndarray
     basis: np.ndarray
+    sequences: np.ndarray
+    sequence_item: np.ndarray
 
 
 def _document_counts(place: np.ndarray, size: int):
@@ -157,17 +176,17 @@ def _summed(pieces: DataFrame, weight: np.ndarray, right: np.ndarray, inner: boo
     return total
 
 
-def latent_basis(pieces: DataFrame, weight: np.ndarray, passages: int, seed: int) -> np.ndarray:
-    """Right singular vectors of the passages' TF-IDF matrix (terms by passages), by randomised range finding.
+def latent_basis(pieces: DataFrame, weight: np.ndarray, rank: int, seed: int) -> np.ndarray:
+    """The ``rank`` leading right singular vectors of the passages' TF-IDF matrix, by randomised range finding.
 
     Each step is one distributed pass that sums small matrices over all passages.
     """
-    width = min(passages, len(weight))
+    width = min(rank + 8, len(weight))
     spread = np.random.default_rng(seed).standard_normal((len(weight), width))
     for _ in range(2):
         spread, _ = np.linalg.qr(_summed(pieces, weight, spread, inner=False))
     values, turn = np.linalg.eigh(_summed(pieces, weight, spread, inner=True))
-    return (spread @ turn[:, np.argsort(-values)]).astype(np.float32)
+    return (spread @ turn[:, np.argsort(-values)[:rank]]).astype(np.float32)
 
 
 def rarest_words(item: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -213,8 +232,8 @@ def _search(shared, settings: Retrieval):
                 owner = np.repeat(np.arange(len(sizes)), steps)
                 if not len(owner):
                     continue
-                number = np.arange(len(owner)) - np.repeat(np.cumsum(steps) - steps, steps)
-                starts = bounds[owner] + number * step
+                before = np.cumsum(steps) - steps
+                starts = bounds[owner] + (np.arange(len(owner)) - np.repeat(before, steps)) * step
                 term = index.place[_terms(words)]
                 known = np.add.reduceat(square[term], starts)
                 total = known + rare * np.add.reduceat((term < 0).astype(np.float32), starts)
@@ -224,17 +243,33 @@ def _search(shared, settings: Retrieval):
                 total[:-1] += np.where(paired[:-1], total[1:], 0)
                 # The known words bound the cosine from above.
                 near = np.flatnonzero((known > 0) & (known >= settings.cosine**2 * total))
-                if not len(near):
-                    continue
-                wanted = np.zeros(len(starts), bool)
-                wanted[near] = True
-                wanted[1:] |= wanted[:-1] & paired[:-1]
-                latent = _summed_rows(scaled, term, starts, wanted)
-                latent[:-1] += latent[1:] * paired[:-1, None]
-                cosines = latent[near] @ index.pieces.T / np.sqrt(total[near])[:, None]
-                for place, piece in zip(*(axis.tolist() for axis in np.nonzero(cosines >= settings.cosine))):
-                    w = near[place]
-                    k, row = int(index.piece_item[piece]), first + int(owner[w])
+                candidates: dict[tuple[int, int], float] = {}
+                if len(near):
+                    wanted = np.zeros(len(starts), bool)
+                    wanted[near] = True
+                    wanted[1:] |= wanted[:-1] & paired[:-1]
+                    latent = _summed_rows(scaled, term, starts, wanted)
+                    latent[:-1] += latent[1:] * paired[:-1, None]
+                    for at in range(0, len(near), 1024):
+                        mine = near[at : at + 1024]
+                        cosines = latent[mine] @ index.pieces.T / np.sqrt(total[mine])[:, None]
+                        place, piece = np.nonzero(cosines >= settings.cosine)
+                        pairs = zip(mine[place].tolist(), index.piece_item[piece].tolist())
+                        for pair, cosine in zip(pairs, cosines[place, piece].tolist()):
+                            candidates[pair] = max(cosine, candidates.get(pair, 0.0))
+                # Rare sequences find copies that a window full of other words hides.
+                inside = np.flatnonzero((term[:-2] >= 0) & (term[1:-1] >= 0) & (term[2:] >= 0))
+                if len(inside) and len(index.sequences):
+                    hashes = _sequences(words)[inside]
+                    at = np.searchsorted(index.sequences, hashes)
+                    upto = np.searchsorted(index.sequences, hashes, side="right")
+                    for hit in np.flatnonzero(upto > at).tolist():
+                        text = int(np.searchsorted(bounds, inside[hit], side="right")) - 1
+                        w = int(before[text] + (inside[hit] - bounds[text]) // step)
+                        for k in index.sequence_item[at[hit] : upto[hit]].tolist():
+                            candidates.setdefault((w, k), 0.0)
+                for (w, k), cosine in candidates.items():
+                    row = first + int(owner[w])
                     best = found.get((row, k))
                     if best and best[0] >= 1.0:
                         continue
@@ -251,7 +286,7 @@ def _search(shared, settings: Retrieval):
                         # An answer may have words that no item has.
                         leaked = subsequence_length(*answers[k], words[here]) >= index.answer_shares[k] * answers[k][0] - 1e-9
                     if leaked and (not best or share > best[0]):
-                        found[row, k] = (share, float(cosines[place, piece]), int(starts[w] - text))
+                        found[row, k] = (share, cosine, int(starts[w] - text))
             rows = np.array([row for row, _ in found], np.int64)
             columns = list(zip(*found.values())) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
@@ -327,7 +362,7 @@ def _build_index(texts: DataFrame, rows: list, settings: Retrieval, work: Worksp
             owner.append(k)
     table = work.spark.createDataFrame([(p,) for p in pieces], "terms array<int>").repartition(SVD_TASKS)
     table = work.save(table, "passages")
-    basis = latent_basis(table, weight, len(pieces), settings.seed)
+    basis = latent_basis(table, weight, max(1, min(settings.rank, len(pieces) - 1)), settings.seed)
     latent = np.zeros((len(pieces), basis.shape[1]), np.float32)
     for begin in range(0, len(pieces), 64):
         rows_, terms_, values = _weighted_rows(pieces[begin : begin + 64], weight)
@@ -338,7 +373,12 @@ def _build_index(texts: DataFrame, rows: list, settings: Retrieval, work: Worksp
     shares = [settings.answered if len(a) else settings.reworded for a in answers]
     answers = [a if len(a) else rarest_words(i, weight[place[_terms(i)]]) for a, i in zip(answers, items)]
     ids = np.array([r["item_id"] for r in rows])
-    return _Index(ids, items, answers, shares, np.array(owner), latent, place, weight.astype(np.float32), basis)
+    sequences = [rare_sequences(i, weight[place[_terms(i)]]) for i in items]
+    holder = np.repeat(np.arange(len(items)), [len(q) for q in sequences])
+    sequences = np.concatenate(sequences)
+    order = np.argsort(sequences, kind="stable")
+    index = _Index(ids, items, answers, shares, np.array(owner), latent, place, weight.astype(np.float32), basis, sequences[order], holder[order])
+    return index
 
 
 def leaked_documents(spark, data_dir: str) -> DataFrame:

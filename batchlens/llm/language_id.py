@@ -30,14 +30,15 @@ class Settings:
     """Bounds of the model.
 
     ``sample_rows`` is about how many labelled texts a language learns from,
-    chosen by a hash of the id; ``languages`` bounds the classes (the most
-    frequent ones), ``buckets`` the hashed n-grams and ``smoothing`` is the
-    count that each bucket starts with.
+    chosen by a hash of the id; ``buckets`` is the number of hashed n-grams and
+    ``smoothing`` the count that each of them starts with.  The matrix has at
+    most ``cells`` entries: with very many languages more n-grams share a
+    bucket, and no language is left out.
     """
 
     sample_rows: int = 2000
-    languages: int = 200
     buckets: int = 1 << 16
+    cells: int = 1 << 25
     smoothing: float = 0.1
 
 
@@ -51,7 +52,7 @@ class LanguageModel:
 
 
 def _code_points(text: str) -> np.ndarray:
-    points = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32).copy()
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
     ascii_mark = (points < 128) & ((points < 97) | (points > 122))
     points[ascii_mark] = 32
     return points
@@ -67,10 +68,15 @@ def _buckets(points: np.ndarray, buckets: int) -> Iterator[np.ndarray]:
             yield (spread ^ (spread >> np.uint32(15))) & np.uint32(buckets - 1)
 
 
-def _pieces(text: str) -> Iterator[np.ndarray]:
-    """A text's characters in pieces of bounded size; neighbours share the characters that n-grams need."""
-    for begin in range(0, max(1, len(text)), SLICE_CHARS):
-        yield _code_points(text[begin : begin + SLICE_CHARS])
+def _text_buckets(text: str, buckets: int) -> Iterator[np.ndarray]:
+    """Buckets of all n-grams of a text between spaces, some characters at a time.
+
+    A piece reads on for as long as the n-grams that start in it.
+    """
+    text = f" {text} "
+    for begin in range(0, len(text), SLICE_CHARS):
+        for found in _buckets(_code_points(text[begin : begin + SLICE_CHARS + max(ORDERS) - 1]), buckets):
+            yield found[:SLICE_CHARS]
 
 
 def _count_rows(buckets: int):
@@ -79,9 +85,8 @@ def _count_rows(buckets: int):
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 mine = counts.setdefault(lang, np.zeros(buckets, np.int64))
-                for points in _pieces(text.as_py() or ""):
-                    for found in _buckets(points, buckets):
-                        mine += np.bincount(found, minlength=buckets)
+                for found in _text_buckets(text.as_py() or "", buckets):
+                    mine += np.bincount(found, minlength=buckets)
         for lang, mine in counts.items():
             used = np.flatnonzero(mine)
             yield pa.RecordBatch.from_arrays(
@@ -95,20 +100,20 @@ def _count_rows(buckets: int):
 def train(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, settings: Settings = Settings()) -> LanguageModel:
     """Learns from the rows that have a language; the model's size depends on ``settings`` alone."""
     rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sizes = rows.groupBy(F.col(lang_col).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(settings.languages)
-    sizes = {r["lang"]: r["count"] for r in sizes.collect()}
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy(F.col(lang_col).alias("lang")).count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.empty(0), np.empty((settings.buckets, 0), np.float32))
+    buckets = min(settings.buckets, 1 << (settings.cells // len(languages)).bit_length() - 1)
     share = F.element_at(
         F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, settings.sample_rows / n))]), F.col(lang_col)
     )
     drawn = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1_000_003)) < share * 1_000_003
     sample = rows.filter(drawn).select(F.col(lang_col).alias("lang"), F.lower(text_col).alias("text"))
-    counted = sample.mapInArrow(_count_rows(settings.buckets), "lang string, bucket int, n long")
+    counted = sample.mapInArrow(_count_rows(buckets), "lang string, bucket int, n long")
     counted = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
 
-    counts = np.full((settings.buckets, len(languages)), settings.smoothing)
+    counts = np.full((buckets, len(languages)), settings.smoothing)
     place = {lang: k for k, lang in enumerate(languages)}
     counts[counted["bucket"].to_numpy(), counted["lang"].map(place).to_numpy()] += counted["n"].to_numpy()
     weights = np.log(counts / counts.sum(axis=0)).astype(np.float32)
@@ -117,23 +122,25 @@ def train(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, settin
 
 
 def score_texts(texts: list[str], model: LanguageModel) -> np.ndarray:
-    """Log probability of each (text, language), for texts in lower case."""
+    """Log probability of each (text, language), for texts in lower case; texts do not influence each other."""
     out = np.tile(model.prior, (len(texts), 1))
     begin = 0
     while begin < len(texts):
         end, size = begin, 0
-        while end < len(texts) and (end == begin or size + len(texts[end]) <= SLICE_CHARS):
-            size += len(texts[end])
+        while end < len(texts) and (end == begin or size + len(texts[end]) + 2 <= SLICE_CHARS):
+            size += len(texts[end]) + 2
             end += 1
-        if end == begin + 1 and size > SLICE_CHARS:
-            for points in _pieces(texts[begin]):
-                for found in _buckets(points, len(model.weights)):
-                    out[begin] += model.weights[found].sum(axis=0, dtype=np.float64)
+        if size > SLICE_CHARS:
+            for found in _text_buckets(texts[begin], len(model.weights)):
+                out[begin] += model.weights[found].sum(axis=0, dtype=np.float64)
         else:
-            points = _code_points(" ".join(texts[begin:end]))
-            starts = np.cumsum([0] + [len(t) + 1 for t in texts[begin : end - 1]])
-            for found in _buckets(points, len(model.weights)):
-                out[begin:end] += np.add.reduceat(model.weights[found], np.minimum(starts, len(found) - 1), axis=0)
+            points = _code_points("".join(f" {t} " for t in texts[begin:end]))
+            ends = np.cumsum([len(t) + 2 for t in texts[begin:end]])
+            for order, found in zip(ORDERS, _buckets(points, len(model.weights))):
+                known = model.weights[found]
+                for k in range(1, order):
+                    known[ends[:-1] - k] = 0  # n-grams that reach into the next text
+                out[begin:end] += np.add.reduceat(known, np.append(0, ends[:-1]), axis=0, dtype=np.float64)
         begin = end
     return out
 

@@ -111,28 +111,28 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     found: list[tuple[str, int, int]] = []
     if "@" in text:
         found += [("email", a, b) for a, b in _emails(text)]
-    digit_runs = [m.span() for m in DIGITS.finditer(text)]
-    if digit_runs:
-        if "." in text:
-            found += [
-                ("ip", *m.span())
-                for m in IP.finditer(text)
-                if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m.group().split("."))
-            ]
-        cards: dict[str, list] = {"card": [], "short_card": []}
-        for a, b in digit_runs:
-            if b - a >= 13:
-                digits = text[a:b].replace(" ", "").replace("-", "")
-                if 13 <= len(digits) <= 19 and passes_luhn(digits):
-                    kind = "card" if len(digits) >= 16 else "short_card"
-                    cards[kind].append((kind, a, b))
-        found += cards["card"]
-        if "+" in text:
-            for m in PHONE.finditer(text):
-                if 8 <= sum(c.isdigit() for c in m.group()) <= 15:
-                    found.append(("phone", *m.span()))
+    if "." in text:
+        found += [
+            ("ip", *m.span())
+            for m in IP.finditer(text)
+            if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m.group().split("."))
+        ]
+    cards: dict[str, list] = {"card": [], "short_card": []}
+    several_digits = False
+    for m in DIGITS.finditer(text):
+        several_digits = True
+        a, b = m.span()
+        if b - a >= 13:
+            digits = text[a:b].replace(" ", "").replace("-", "")
+            if 13 <= len(digits) <= 19 and passes_luhn(digits):
+                kind = "card" if len(digits) >= 16 else "short_card"
+                cards[kind].append((kind, a, b))
+    found += cards["card"]
+    if "+" in text:
+        found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= sum(c.isdigit() for c in m.group()) <= 15]
+    if several_digits:
         found += [("iban", a, b) for a, b in _ibans(text)]
-        found += cards["short_card"]
+    found += cards["short_card"]
     scored = []
     for kind, a, b in found:
         near = text[max(0, a - CONTEXT_CHARS) : a].lower() + " " + text[b : b + CONTEXT_CHARS].lower()

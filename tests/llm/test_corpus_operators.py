@@ -14,7 +14,7 @@ import pytest
 from batchlens.llm.components import connected_components
 from batchlens.llm.decontamination import find_leaks, subsequence_length, word_places
 from batchlens.llm.id_coder import CorruptBlock, Frame, read_frame, write_frame
-from batchlens.llm.language_id import identify_languages
+from batchlens.llm.language_id import ORDERS, Settings, identify_languages, score_texts, train
 from batchlens.llm.license_scan import scan_licenses
 from batchlens.llm.license_texts import LICENSE_TEXTS
 from batchlens.llm.near_dedup import near_duplicates
@@ -96,6 +96,28 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_language_scores_equal_plain_naive_bayes(spark):
+    known = [("en", "the house"), ("en", "the sea"), ("de", "das haus"), ("fr", "la maison"), ("xx", "qq")]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(known)], "doc_id long, lang string, text string")
+    model = train(table, "doc_id", "text", "lang", Settings(buckets=1 << 16))
+
+    def grams(text):
+        return [f" {text} "[i : i + n] for n in ORDERS for i in range(len(text) + 3 - n)]
+
+    texts = ["the mouse", "das", "h", "maison " * 30_000, "abc", "zebra"]
+    counts = {lang: [g for k, t in known if k == lang for g in grams(t)] for lang in model.languages}
+    for text, got in zip(texts, score_texts(texts, model)):
+        mine = grams(text)
+        for lang, score in zip(model.languages, got):
+            total = len(counts[lang]) + 0.1 * (1 << 16)
+            tally = {g: (counts[lang].count(g) + 0.1) / total for g in set(mine)}
+            want = np.log(sum(k == lang for k, _ in known) / len(known)) + sum(np.log(tally[g]) for g in mine)
+            assert abs(score - want) <= 1e-5 * abs(want), (text[:9], lang)
+        assert (score_texts([text], model)[0] == got).all()
+    many = spark.range(900).selectExpr("id as doc_id", "concat('l', id) as lang", "concat('word', id) as text")
+    assert len(train(many, "doc_id", "text", "lang", Settings(cells=1 << 20)).languages) == 900
+
+
 def test_leaks_verbatim_and_changed(spark, prose):
     items = [(k, prose(30, 900 + k)) for k in range(8)] + [(50, None), (51, " ")]
     changed = items[1][1].split()

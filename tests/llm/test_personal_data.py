@@ -33,6 +33,11 @@ def test_base_kinds_follow_their_patterns_on_random_strings():
         for _ in range(4000):
             text = "".join(rng.choices("0012345a@@..+-- ()é%\n", k=size))
             assert base(text) == plain_spans(text), text
+    # Single digits between marks, so that no two stand together.
+    for _ in range(8000):
+        text = "".join(rng.choice("0189") + rng.choice(["."] * 6 + [" x ", ".+", " +"]) for _ in range(rng.randint(3, 14)))
+        assert base(text) == plain_spans(text), text
+    assert base("resolver 8.8.8.8") == [("ip", 9, 16)]
 
 
 def test_valid_numbers_are_found_between_words():
