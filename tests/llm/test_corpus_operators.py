@@ -185,6 +185,31 @@ def test_licenses(spark, prose):
     assert {(r.doc_id, r.license, r.containment) for r in got} == {(1, "MIT", 1.0), (2, "GPL-2.0", 1.0)}
 
 
+def test_licenses_by_brute_force_containment(spark, prose):
+    # Templates of all sizes, cut and changed at random, between text of other templates.
+    rng = random.Random(12)
+    templates = [(f"l{k}", f"form {k}", prose(size, 700 + k)) for k, size in enumerate((5, 9, 20, 21, 40, 80, 150, 300, 900))]
+    docs = []
+    for k in range(120):
+        parts = []
+        for _, _, text in rng.sample(templates, 3):
+            words = text.split()
+            for at in rng.sample(range(len(words)), rng.choice([0, len(words) // 25, len(words) // 12])):
+                words[at] = "changed"
+            parts += [prose(rng.randrange(60), 3 * k), " ".join(words)]
+        docs.append((k, " ".join(parts)))
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    want = {(k, name) for k, text in docs for name, _, t in templates if 100 * len(shingles(text) & shingles(t)) >= 75 * len(shingles(t))}
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(templates, "license string, form string, text string")
+    assert {(r.doc_id, r.license) for r in scan_licenses(*tables).collect()} == want
+    assert scan_licenses(tables[0].limit(0), tables[1]).count() == 0
+    assert scan_licenses(tables[0], tables[1].limit(0)).count() == 0
+
+
 def test_closest_license_and_short_notices(spark, prose):
     notices = " ".join(text for _, form, text in LICENSE_TEXTS if form.endswith("notice"))
     docs = [(k, f"{prose(7, k)} {text} {prose(30, k + 99)}") for k, (_, _, text) in enumerate(LICENSE_TEXTS)]
