@@ -243,14 +243,17 @@ def near_duplicates(
         _rare_shingles(frequent, percent), "id long, shingle long, place int"
     )
     rare = work.save(rare.join(open_ids, "id").join(rough, "id"), "rare")
-    x, y = rare.alias("x"), rare.alias("y")
+    # A pair shares so much of its smaller set that this one's part of the first common shingle is shorter still.
+    least = F.ceil(2 * percent * F.col("n_shingles") / (100 + percent))
+    x, y = rare.filter(F.col("place") <= F.col("n_shingles") - least).alias("x"), rare.alias("y")
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+    apart &= F.struct("x.n_shingles", "x.id") < F.struct("y.n_shingles", "y.id")
     # The first shingle that both have leaves room for all that they must share.
     needed = percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
     for side in ("x", "y"):
         apart &= (100 + percent) * (F.col(f"{side}.n_shingles") - F.col(f"{side}.place")) >= needed
-    rest = x.join(y, apart & (F.col("x.id") < F.col("y.id")) & _alike("x", "y", percent))
-    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    rest = x.join(y, apart & _alike("x", "y", percent))
+    rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     rest = work.save(rest.distinct().join(pairs, ["a", "b"], "left_anti"), "rest")
     more = _confirmed(rest, sets, percent, work)
     if not more.isEmpty():

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,42 +21,88 @@ FRAME_IDS = 1 << 22
 """A frame, and so a file, is closed after this many ids; a longer document makes a longer frame."""
 
 CACHED_PIECES = 1_000_000
+ROWS_AT_ONCE = 4096
 
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_UNEVEN_SPACE = re.compile(r"\s\s|[^\S ]|^ | $")
+SPACE_BYTE = "\u0120"
+"""How byte-level vocabularies write a space."""
+
+WORDS_AT_ONCE = 512
+
+CUT = "\x00"
+_VISIBLE = r"[\p{L}\p{N}!-/:-@\[-`{-~]"
+CUTS = (
+    (rf"( {_VISIBLE})", rf"{CUT}\1"),
+    (r"(\p{L})([.,;:!?])", rf"\1{CUT}\2"),
+    (rf"({_VISIBLE}\n)(\p{{L}})", rf"\1{CUT}\2"),
+)
+"""Places where byte-level BPE tokenizers always part a text: before a space and a visible character, between a letter and
+a mark that ends a phrase, and between a single line break and a letter."""
 
 
 class CachedTokenizer:
     """Encodes with a byte-level BPE tokenizer, looking up pieces that it has met before.
 
-    Such tokenizers never join what stands before a single space with what
-    follows, so the text is cut there and only new pieces are encoded.
+    Texts are cut where the tokenizer never joins what stands on both sides, and
+    only new pieces are encoded.  Whole columns are cut and looked up at once.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [self._cut(text) for text in texts]
-        new = set().union(*pieces) - self.known.keys()
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known = {}
-            new = set().union(*pieces)
-        ordered = list(new)
-        for piece, coded in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, np.uint16).tobytes()
-        find = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(find, p)), np.uint16) for p in pieces]
-
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        if not text:
-            return []
-        parts = _SINGLE_SPACE.split(text) if _UNEVEN_SPACE.search(text) else text.split(" ")
-        return [parts[0], *[" " + p for p in parts[1:]]]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[k for token, k in vocabulary.items() if token.startswith(SPACE_BYTE)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.begins, self.sizes, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint16)
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each one has."""
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        return np.fromiter(chain.from_iterable(coded), np.uint16, sizes.sum()), sizes
+
+    def _learn(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
+
+    def _places(self, pieces: list[str]) -> np.ndarray:
+        """Where each of the distinct pieces stands among the known ones."""
+        if len(self.known) + len(pieces) > CACHED_PIECES:
+            self._forget()
+        new = [piece for piece in pieces if piece not in self.known]
+        # Words after a space are encoded many at a time, as each one's first token alone has the space.
+        words = [piece for piece in new if piece[:1] == " " and piece[1:].isalpha()]
+        rest = [piece for piece in new if piece[:1] != " " or not piece[1:].isalpha()]
+        lines = ["".join(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
+        if words:
+            ids = self._encoded(lines)[0]
+            starts = np.flatnonzero(self.opens[ids])
+            self._learn(words, ids, np.diff(np.append(starts, len(ids))))
+        if rest:
+            self._learn(rest, *self._encoded(rest))
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text; nulls have none."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if pc.any(pc.match_substring(texts, CUT)).as_py():
+            coded = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            return [np.array(e.ids, np.uint16) for e in coded]
+        for pattern, cut in CUTS:
+            texts = pc.replace_substring_regex(texts, pattern=pattern, replacement=cut)
+        pieces = pc.split_pattern(texts, CUT)
+        distinct = pieces.flatten().dictionary_encode()
+        place = self._places(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        sizes = self.sizes[place]
+        upto = np.append(0, np.cumsum(sizes))
+        found = self.ids[np.repeat(self.begins[place] - upto[:-1], sizes) + np.arange(upto[-1])]
+        bounds = upto[np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy()))]
+        return [found[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
 def _frames(tokenizer_path: str, end_id: int):
@@ -73,9 +120,9 @@ def _frames(tokenizer_path: str, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["frame"])
 
         for batch in batches:
-            for begin in range(0, len(batch), 256):
-                part = batch.slice(begin, 256)
-                coded = tokenizer.encode([t or "" for t in part.column(1).to_pylist()])
+            for begin in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(begin, ROWS_AT_ONCE)
+                coded = tokenizer.encode(part.column(1))
                 for doc_id, mine in zip(part.column(0).to_pylist(), coded):
                     doc_ids.append(doc_id)
                     ids.append(np.concatenate([mine, end]))

@@ -9,6 +9,7 @@ import zipfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from batchlens.llm.components import connected_components
@@ -20,7 +21,7 @@ from batchlens.llm.license_texts import LICENSE_TEXTS
 from batchlens.llm.near_dedup import near_duplicates
 from batchlens.llm.packing import best_buckets, pack_by_length
 from batchlens.llm.quotations import link_quotations, quote_passages
-from batchlens.llm.token_files import describe_token_files, write_token_files
+from batchlens.llm.token_files import CachedTokenizer, describe_token_files, write_token_files
 from batchlens.llm.top_k_search import SortedLists, exact_top_k
 from batchlens.llm.web_archives import describe_web_archives, write_web_archives
 from batchlens.llm.workspace import Workspace
@@ -61,6 +62,26 @@ def test_near_duplicates_by_brute_force(spark, prose):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_shared_boilerplate(spark):
+    # Most documents share about four fifths of their text; some are real near duplicates.
+    rng = random.Random(3)
+    common = [f"c{k}" for k in range(120)]
+    sets, docs = {}, []
+    for k in range(260):
+        own = [f"u{k // 2 if k % 5 == 0 else k}x{n}" for n in range(rng.randint(24, 40))]
+        words = common[: rng.choice([100, 120])] + own
+        docs.append((k, " ".join(words)))
+        sets[k] = {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    root = {k: k for k in sets}
+    links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    assert 0 < len(links) < 20_000
+    rows = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == root
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark, "test"))
@@ -260,6 +281,28 @@ def test_id_coder_round_trip_and_damage():
         read_frame(bytes(damaged))
 
 
+def test_coded_ids_take_less_than_their_entropy():
+    # Words of several ids, as frequent as in real text: what follows an id is often known.
+    rng = np.random.default_rng(5)
+    words = [rng.integers(1, 20_000, rng.integers(1, 5)) for _ in range(3000)]
+    ids = np.concatenate([words[k % 3000] for k in rng.zipf(1.2, 150_000)]).astype(np.uint16)
+    counts = np.bincount(ids)[np.unique(ids)]
+    entropy = -(counts * np.log2(counts / len(ids))).sum() / 8
+    data = write_frame(Frame(np.array([1]), np.array([len(ids)]), ids))
+    assert len(data) < 0.8 * entropy and (read_frame(data).ids == ids).all()
+
+
+def test_cached_tokenizer_equals_direct_encoding():
+    tokenizer = CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(1)
+    ends = ["", "<|endoftext|> x", " <|endoftext|>."]
+    for _ in range(10):
+        texts = ["".join(rng.choices("ab AB  \n\n\t.,'s'll1 2é漢 \u3000́!?;:<|", k=rng.randint(0, 30))) + rng.choice(ends) for _ in range(2000)]
+        want = [e.ids for e in tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [found.tolist() for found in tokenizer.encode(pa.array(texts))] == want
+    assert [len(found) for found in tokenizer.encode(pa.array(["a\0 b", None, ""]))] == [3, 0, 0]
+
+
 def test_token_files_match_direct_encoding(spark):
     from tokenizers import Tokenizer
 
