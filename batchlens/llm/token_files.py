@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,6 +22,8 @@ FRAME_IDS = 1 << 22
 """A frame, and so a file, is closed after this many ids; a longer document makes a longer frame."""
 
 CACHED_PIECES = 1_000_000
+"""Pieces that a Python worker remembers, the first ones it meets, which are mostly the frequent ones."""
+
 ROWS_AT_ONCE = 4096
 
 SPACE_BYTE = "\u0120"
@@ -53,9 +56,6 @@ class CachedTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[k for token, k in vocabulary.items() if token.startswith(SPACE_BYTE)]] = True
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.begins, self.sizes, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint16)
 
@@ -72,8 +72,6 @@ class CachedTokenizer:
 
     def _places(self, pieces: list[str]) -> np.ndarray:
         """Where each of the distinct pieces stands among the known ones."""
-        if len(self.known) + len(pieces) > CACHED_PIECES:
-            self._forget()
         new = [piece for piece in pieces if piece not in self.known]
         # Words after a space are encoded many at a time, as each one's first token alone has the space.
         words = [piece for piece in new if piece[:1] == " " and piece[1:].isalpha()]
@@ -87,6 +85,14 @@ class CachedTokenizer:
             self._learn(rest, *self._encoded(rest))
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
+    def _trim(self) -> None:
+        while len(self.known) > CACHED_PIECES:
+            self.known.popitem()
+        kept = len(self.known)
+        if kept < len(self.sizes):
+            self.ids = self.ids[: self.begins[kept]].copy()
+            self.begins, self.sizes = self.begins[:kept].copy(), self.sizes[:kept].copy()
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text; nulls have none."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -101,14 +107,21 @@ class CachedTokenizer:
         sizes = self.sizes[place]
         upto = np.append(0, np.cumsum(sizes))
         found = self.ids[np.repeat(self.begins[place] - upto[:-1], sizes) + np.arange(upto[-1])]
+        self._trim()
         bounds = upto[np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy()))]
         return [found[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(path: str) -> CachedTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return CachedTokenizer(path)
+
+
 def _frames(tokenizer_path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = CachedTokenizer(tokenizer_path)
+        tokenizer = _worker_tokenizer(tokenizer_path)
         end = np.array([end_id], np.uint16)
         doc_ids: list[int] = []
         ids: list[np.ndarray] = []

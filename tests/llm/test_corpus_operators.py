@@ -21,6 +21,7 @@ from batchlens.llm.license_texts import LICENSE_TEXTS
 from batchlens.llm.near_dedup import near_duplicates
 from batchlens.llm.packing import best_buckets, pack_by_length
 from batchlens.llm.quotations import link_quotations, quote_passages
+from batchlens.llm import token_files
 from batchlens.llm.token_files import CachedTokenizer, describe_token_files, write_token_files
 from batchlens.llm.top_k_search import SortedLists, exact_top_k
 from batchlens.llm.web_archives import describe_web_archives, write_web_archives
@@ -292,7 +293,8 @@ def test_coded_ids_take_less_than_their_entropy():
     assert len(data) < 0.8 * entropy and (read_frame(data).ids == ids).all()
 
 
-def test_cached_tokenizer_equals_direct_encoding():
+def test_cached_tokenizer_equals_direct_encoding(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 5000)
     tokenizer = CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(1)
     ends = ["", "<|endoftext|> x", " <|endoftext|>."]
