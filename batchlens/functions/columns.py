@@ -48,6 +48,11 @@ def zone_free(c: dt.datetime) -> Column:
     return F.lit(c.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
+def utc_now() -> dt.datetime:
+    """The present time as a clock in UTC shows it, without a zone, as file times are."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
+
+
 def utc_time(instant: Column) -> Column:
     """An instant as the zone-free time that a clock in UTC shows."""
     seconds = (F.unix_micros(instant) / F.lit(1_000_000).cast("decimal(18,0)")).cast("decimal(18,6)")

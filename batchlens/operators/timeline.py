@@ -1,7 +1,7 @@
 """Wide batch view, pipe rules and the dense batch timeline.
 
-Rule sheets are tiny configuration: they are read to the driver once (with a
-hard size check) and folded into column expressions, so applying them is a
+Rule sheets are tiny configuration: they are read to the driver once
+and folded into column expressions, so applying them is a
 single projection over the wide view with no extra pass over the data.
 """
 
