@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.workspace import Workspace
 
-MARKS = re.compile(r"^(?:[ \t]?[>|])+")
+MARKS = re.compile(r"^(?:[ \t]?>)+")
 HEADING = re.compile(r"^\s*(?:on\b.*\bwrote|am\b.*\bschrieb.*|le\b.*\ba écrit|el\b.*\bescribió)\s*:\s*$", re.IGNORECASE)
 """Lines that mail programs put above a quotation."""
 
@@ -33,7 +33,7 @@ def quote_passages(text: str) -> list[tuple[int, str]]:
     running = -1
     for line in text.splitlines():
         marks = MARKS.match(line)
-        level = sum(c in ">|" for c in marks[0]) if marks else 0
+        level = marks[0].count(">") if marks else 0
         words = line[marks.end() if marks else 0 :]
         if not words.strip() or HEADING.match(words):
             running = -1
@@ -137,7 +137,9 @@ def link_quotations(
         work.drop(reach)
         moving = not moved.filter("moving").isEmpty()
         reach = moved
-    linked = parsed.join(answers, ["place", "number"], "left").join(reach.drop("moving"), ["place", "number"], "left")
+    # Joined on their own first, so that the texts move at most once, and not at all beside a small table.
+    found = work.lookup(answers.join(reach.drop("moving"), ["place", "number"], "left"), "linked")
+    linked = parsed.drop("passages").join(found, ["place", "number"], "left")
     return linked.select(
         F.col("place").alias(place_col),
         F.col("number").alias(number_col),

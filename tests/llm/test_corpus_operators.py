@@ -355,6 +355,7 @@ def test_zip_ranges_with_wide_directory():
 
 def test_quotation_chain(spark):
     assert quote_passages("On Monday Ann wrote:\n> > deep\n> near\n> line\n\nown") == [(2, "deep"), (1, "near\nline"), (0, "own")]
+    assert quote_passages("| a | b |\n|---|---|") == [(0, "| a | b |\n|---|---|")]
     # A made-up exchange for the test.
     mails = [
         ("a", 1, "first words"),
