@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchlens.config import DEFAULT, PlantConfig
-from batchlens.functions.columns import blank_to_null, to_number_or_null
+from batchlens.functions.columns import blank_to_null, lowercase_strings, to_number_or_null
 from batchlens.functions.tags import generic_sensor_name, is_relevant_tag, parse_tag_columns
 
 CATALOG_COLUMNS = (
@@ -77,12 +77,8 @@ def with_sensor_name(df: DataFrame) -> DataFrame:
 
 def override_table(overrides: DataFrame) -> DataFrame:
     """Lower-cased overrides, null keys dropped, the largest ``ord`` winning per key."""
-    lowered = overrides.select(
-        F.lower("sensor_tagname").alias("sensor_tagname"),
-        F.lower("sensor_name_edited").alias("sensor_name_edited"),
-        "ord",
-    ).filter(F.col("sensor_tagname").isNotNull())
-    return dedupe_last(lowered, "sensor_tagname")
+    lowered = lowercase_strings(overrides.select("sensor_tagname", "sensor_name_edited", "ord"))
+    return dedupe_last(lowered.filter(F.col("sensor_tagname").isNotNull()), "sensor_tagname")
 
 
 def apply_name_overrides(df: DataFrame, overrides: DataFrame) -> DataFrame:

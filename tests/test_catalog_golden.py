@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import fixtures
 
+from batchlens.functions.columns import lowercase_strings
 from batchlens.operators import catalog as cat
 
 
@@ -78,3 +79,13 @@ def test_sorted_catalog_follows_keys(spark, small_dir):
         return tuple((v is None, v) for v in (r["HMI"], r["op_area_name"], r["device_kind"], r["device_number"], r["suffix"]))
 
     assert all(key(a) <= key(b) for a, b in zip(rows, rows[1:]))
+
+
+def test_overrides_in_any_case(spark):
+    sheet = [("TK_1", "Tank ONE", 1), ("tk_1", "Tank TWO", 2), (None, "X", 3), ("tk_2", None, 4)]
+    overrides = spark.createDataFrame(sheet, "sensor_tagname string, sensor_name_edited string, ord long")
+    tags = spark.createDataFrame([("tk_1",), ("tk_2",), ("tk_3",)], "sensor_tagname string")
+    got = {tuple(r) for r in cat.apply_name_overrides(tags, overrides).collect()}
+    assert got == {("tk_1", "tank two"), ("tk_2", "tk_2"), ("tk_3", "tk_3")}
+    mixed = spark.createDataFrame([("AbC", 1, None)], "a string, b int, c string")
+    assert tuple(lowercase_strings(mixed).first()) == ("abc", 1, None)
