@@ -34,12 +34,22 @@ WORDS_AT_ONCE = 512
 CUT = "\x00"
 _VISIBLE = r"[\p{L}\p{N}!-/:-@\[-`{-~]"
 CUTS = (
-    (rf"( {_VISIBLE})", rf"{CUT}\1"),
     (r"(\p{L})([.,;:!?])", rf"\1{CUT}\2"),
     (rf"({_VISIBLE}\n)(\p{{L}})", rf"\1{CUT}\2"),
 )
-"""Places where byte-level BPE tokenizers always part a text: before a space and a visible character, between a letter and
-a mark that ends a phrase, and between a single line break and a letter."""
+"""Places where byte-level BPE tokenizers always part a text, besides those before a space and a visible character: between
+a letter and a mark that ends a phrase, and between a single line break and a letter."""
+
+
+def _cut_at_spaces(texts: pa.Array) -> pa.Array:
+    """Marks every space before a visible character."""
+    plain = pc.replace_substring(texts, " ", f"{CUT} ")
+    # Only texts with runs of spaces, or spaces before rarer characters, need the slower search.
+    odd = pc.match_substring_regex(texts, rf" (?:[^{_VISIBLE[1:-1]}]|$)")
+    if not pc.any(odd).as_py():
+        return plain
+    found = pc.replace_substring_regex(texts.filter(odd), pattern=rf"( {_VISIBLE})", replacement=rf"{CUT}\1")
+    return pc.replace_with_mask(plain, odd, found)
 
 
 class CachedTokenizer:
@@ -74,8 +84,9 @@ class CachedTokenizer:
         """Where each of the distinct pieces stands among the known ones."""
         new = [piece for piece in pieces if piece not in self.known]
         # Words after a space are encoded many at a time, as each one's first token alone has the space.
-        words = [piece for piece in new if piece[:1] == " " and piece[1:].isalpha()]
-        rest = [piece for piece in new if piece[:1] != " " or not piece[1:].isalpha()]
+        words, rest = [], []
+        for piece in new:
+            (words if piece[:1] == " " and piece[1:].isalpha() else rest).append(piece)
         lines = ["".join(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
         if words:
             ids = self._encoded(lines)[0]
@@ -99,11 +110,12 @@ class CachedTokenizer:
         if pc.any(pc.match_substring(texts, CUT)).as_py():
             coded = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return [np.array(e.ids, np.uint16) for e in coded]
+        texts = _cut_at_spaces(texts)
         for pattern, cut in CUTS:
             texts = pc.replace_substring_regex(texts, pattern=pattern, replacement=cut)
         pieces = pc.split_pattern(texts, CUT)
         distinct = pieces.flatten().dictionary_encode()
-        place = self._places(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        place = self._places(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())[distinct.indices.to_numpy()]
         sizes = self.sizes[place]
         upto = np.append(0, np.cumsum(sizes))
         found = self.ids[np.repeat(self.begins[place] - upto[:-1], sizes) + np.arange(upto[-1])]
