@@ -12,6 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchlens.llm.token_files import count_tokens, default_tokenizer
+from batchlens.llm.workspace import Workspace
+
 FINE_BITS = 7
 """Lengths are told apart to this many leading bits, so the histogram has some thousand bins at any data size."""
 
@@ -107,7 +110,9 @@ def pack_by_length(
     )
 
 
-def packed_documents(spark, data_dir: str) -> DataFrame:
-    """All documents in length-bucketed batches for a model over UTF-8 bytes, each with an end token."""
+def packed_documents(spark, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """All documents in length-bucketed batches, by their numbers of tokens with an end token each."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pack_by_length(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    counted = count_tokens(docs, tokenizer_path or default_tokenizer(), "doc_id", "text")
+    # Kept, as the histogram and the batches both need the counts.
+    return pack_by_length(Workspace(spark, "packing").save(counted, "counts"), F.col("n_tokens"))

@@ -161,6 +161,26 @@ def _frames(tokenizer_path: str, end_id: int):
     return run
 
 
+def _counted(tokenizer_path: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = _worker_tokenizer(tokenizer_path)
+        for batch in batches:
+            for begin in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(begin, ROWS_AT_ONCE)
+                sizes = pa.array([len(ids) + 1 for ids in tokenizer.encode(part.column(1))], pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column(0), sizes], ["id", "n_tokens"])
+
+    return run
+
+
+def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str) -> DataFrame:
+    """``id_col, n_tokens`` of every row, an end token included; null and empty texts have that one alone."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    counted = rows.mapInArrow(_counted(tokenizer_path), f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long")
+    return counted.withColumnRenamed("id", id_col)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: str, text_col: str, end_id: int = 0) -> None:
     """Writes the token ids of all texts, each with ``end_id`` after it, in ascending document order.
 
@@ -214,9 +234,14 @@ def describe_token_files(spark, path: str) -> DataFrame:
     return placed.select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def tokenized_documents(spark, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Writes the ``documents`` table as token files and describes what they hold."""
-    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer_path = tokenizer_path or default_tokenizer()
     path = Workspace(spark, "token-corpus").path("ids")
     write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path, tokenizer_path, "doc_id", "text")
     return describe_token_files(spark, path)

@@ -19,7 +19,7 @@ from batchlens.llm.language_id import ORDERS, Settings, identify_languages, scor
 from batchlens.llm.license_scan import scan_licenses
 from batchlens.llm.license_texts import LICENSE_TEXTS
 from batchlens.llm.near_dedup import near_duplicates
-from batchlens.llm.packing import best_buckets, pack_by_length
+from batchlens.llm.packing import best_buckets, pack_by_length, packed_documents
 from batchlens.llm.quotations import link_quotations, quote_passages
 from batchlens.llm import token_files
 from batchlens.llm.token_files import CachedTokenizer, describe_token_files, write_token_files
@@ -305,6 +305,22 @@ def test_cached_tokenizer_equals_direct_encoding(monkeypatch):
     assert [len(found) for found in tokenizer.encode(pa.array(["a\0 b", None, ""]))] == [3, 0, 0]
 
 
+def test_documents_packed_by_their_tokens(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    texts = ["one two  three", "", None, "Größe 12.5 — naïve\n\n end ", "word " * 40_000, "one two  three", " "]
+    docs = spark.createDataFrame([(k // 2, text, "x") for k, text in enumerate(texts)], "doc_id long, text string, n_tokens string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    want = sorted((k // 2, len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1) for k, text in enumerate(texts))
+    rows = packed_documents(spark, str(tmp_path), path).collect()
+    assert sorted((r["doc_id"], r["length"]) for r in rows) == want
+    assert all(r["length"] <= r["padded_length"] for r in rows)
+    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert packed_documents(spark, str(tmp_path / "none"), path).count() == 0
+
+
 def test_token_files_match_direct_encoding(spark):
     from tokenizers import Tokenizer
 
