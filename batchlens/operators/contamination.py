@@ -25,6 +25,7 @@ def contamination_trace(
     cleaning form a run, so both ways lead to later starts within a group, and
     only a group's first reached start matters.  Each step therefore sends one
     time per group to the stages not reached yet, never a pair of stages.
+    Nothing before ``since`` can be reached, so earlier stages are left out.
 
     Returns ``batch_id``, ``reached_at`` (the first start among the batch's
     reached stages) and ``links`` (the fewest steps to any of them).
@@ -36,7 +37,8 @@ def contamination_trace(
         & (F.col("start") >= zone_free(since))
         & (F.col("start") < zone_free(until))
     )
-    rows = rewrite(stages.select("batch_id", run, "start", contaminated.alias("reached")), "contamination")
+    exposed = stages.filter(F.col("start") >= zone_free(since))
+    rows = rewrite(exposed.select("batch_id", run, "start", contaminated.alias("reached")), "contamination")
     steps = []
     while True:
         newest, rest = rows.filter("reached"), rows.filter("not reached")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 import random
@@ -19,6 +20,7 @@ from batchlens.operators.sensor_profiles import sensor_profiles
 from batchlens.operators.spelling import suggest_tags
 from batchlens.plans import history_jobs, matching_jobs, pattern_jobs
 from batchlens.plans.expected_sql import MASK_INVALID_STAGES_SQL
+from batchlens.sources.store import shared_folder
 
 JOBS = {
     "peak_batches_per_kind": (pattern_jobs.peak_batches_per_kind, pattern_jobs.PEAK_BATCHES_PER_KIND_SQL),
@@ -107,6 +109,17 @@ def test_contamination_by_brute_force(spark, data_root):
     assert contamination_trace(none, "none", 1.0, since, until).count() == 0
 
 
+def test_contamination_leaves_out_earlier_stages(spark):
+    rows = [(b, "tk", 1.0, hour(b), None) for b in range(10)]
+    stages = spark.createDataFrame(rows, "batch_id long, device_kind string, device_number double, start timestamp_ntz, last_cleaned timestamp_ntz")
+    written = os.path.join(shared_folder(spark).removeprefix("file:"), "batchlens", "scratch", "contamination-*")
+    before = set(glob.glob(written))
+    got = contamination_trace(stages, "tk", 1.0, hour(6), hour(7)).collect()
+    assert {(r.batch_id, r.links) for r in got} == {(6, 0), (7, 1), (8, 1), (9, 1)}
+    kept = [spark.read.parquet(folder) for folder in set(glob.glob(written)) - before]
+    assert kept and all(rows.filter(F.col("start") < F.lit(hour(6)).cast("timestamp_ntz")).isEmpty() for rows in kept)
+
+
 def test_rolling_deciles_by_exact_ranks(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     statement = f"SELECT device_kind, start, finish FROM ({MASK_INVALID_STAGES_SQL}) WHERE NOT invalid AND batch_id <> 0 AND device_kind IS NOT NULL"
