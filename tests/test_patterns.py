@@ -16,7 +16,7 @@ from batchlens.operators import occupancy
 from batchlens.operators.contamination import contamination_trace
 from batchlens.operators.device_chains import frequent_device_chains
 from batchlens.operators.fetch_ranges import sensor_fetch_ranges
-from batchlens.operators.sensor_profiles import sensor_profiles
+from batchlens.operators.sensor_profiles import MICROS_PER_DAY, sensor_profiles, window_days
 from batchlens.operators.spelling import suggest_tags
 from batchlens.plans import history_jobs, matching_jobs, pattern_jobs
 from batchlens.plans.expected_sql import MASK_INVALID_STAGES_SQL
@@ -179,6 +179,20 @@ def test_fetch_ranges_join_windows_that_overlap_or_touch(spark):
     assert {tuple(r) for r in found.collect()} == {(s, v, *r) for s, v in (("a", 7), ("b", None)) for r in ranges} | {("c", 9, hour(1), hour(2), 1)}
 
 
+def test_windows_take_one_row_a_day(spark):
+    hours = [(1, 0, 15), (2, 23.99, 24), (3, 23, 25), (4, 1, 50)]
+    rows = [(b, int(s / 24 * MICROS_PER_DAY), int(f / 24 * MICROS_PER_DAY)) for b, s, f in hours]
+    days = window_days(spark.createDataFrame(rows, "batch_id long, begin long, end long"))
+    assert sorted((r.batch_id, r.day) for r in days.collect()) == [(1, 0), (2, 0), (3, 0), (3, 1), (4, 0), (4, 1), (4, 2)]
+
+
+def test_profile_of_a_day_without_windows_and_of_unknown_values(spark):
+    readings = spark.createDataFrame([("a", DAY, None), ("a", hour(30), 1.0)], "sensor_tagname string, time timestamp_ntz, value double")
+    timeline = spark.createDataFrame([(7, "tk", 1.0, DAY, hour(1))], TIMELINE)
+    sensors = spark.createDataFrame([s for s in SENSORS if s[0] == "a"], SENSOR)
+    assert [tuple(r) for r in sensor_profiles(readings, sensors, timeline).collect()] == [("a", 7, 1, None, None, None)]
+
+
 def test_sensor_profiles_by_brute_force(spark):
     rng = random.Random(6)
     second = dt.timedelta(seconds=1)
