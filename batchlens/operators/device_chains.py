@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.sources.store import broadcast_if_small, rewrite
@@ -12,6 +12,16 @@ from batchlens.sources.store import broadcast_if_small, rewrite
 MAX_BROADCAST_CHAINS = 250_000
 
 
+def longer_chains(followed: DataFrame, visits: DataFrame) -> DataFrame:
+    """Every way in which a batch follows a chain, ``batch_id, chain, end``, with each device it visits later added.
+
+    A chain goes on with a device's first visit after its ``end``.  That is the
+    one whose ``previous`` visit is not after the end, so nothing is grouped.
+    """
+    later = followed.join(visits, "batch_id").filter("start > end and (previous is null or previous <= end)")
+    return later.select("batch_id", F.concat("chain", F.array("device")).alias("chain"), F.col("start").alias("end"))
+
+
 def frequent_device_chains(stages: DataFrame, percent: float = 1.0) -> DataFrame:
     """Chains of two or more devices that at least ``percent`` of the batches follow: ``device_kinds, device_numbers, batches``.
 
@@ -30,15 +40,14 @@ def frequent_device_chains(stages: DataFrame, percent: float = 1.0) -> DataFrame
         """Keys that enough batches have, one row per batch and key given."""
         return broadcast_if_small(followed.groupBy(key).agg(F.count("*").alias("batches")).filter(F.col("batches") >= least), MAX_BROADCAST_CHAINS)
 
-    visits = rewrite(visits, "device-chains")
-    common = frequent(visits.select("batch_id", "device").distinct(), "device")
+    same = Window.partitionBy("batch_id", "device").orderBy("start")
+    visits = rewrite(visits.withColumn("previous", F.lag("start").over(same)), "device-chains")
+    common = frequent(visits.filter("previous is null"), "device")
     visits = rewrite(visits.join(common.select("device"), "device", "left_semi"), "device-chains")
-    followed = visits.groupBy("batch_id", F.array("device").alias("chain")).agg(F.min("start").alias("end"))
+    followed = visits.filter("previous is null").select("batch_id", F.array("device").alias("chain"), F.col("start").alias("end"))
     found = []
     while True:
-        longer = followed.join(visits, "batch_id").filter("start > end")
-        longer = longer.groupBy("batch_id", F.concat("chain", F.array("device")).alias("chain")).agg(F.min("start").alias("end"))
-        longer = rewrite(longer, "device-chains")
+        longer = rewrite(longer_chains(followed, visits), "device-chains")
         chains = frequent(longer, "chain")
         found.append(chains)
         if chains.isEmpty():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from batchlens.operators import occupancy
 from batchlens.operators.contamination import contamination_trace
-from batchlens.operators.device_chains import frequent_device_chains
+from batchlens.operators.device_chains import frequent_device_chains, longer_chains
 from batchlens.operators.fetch_ranges import sensor_fetch_ranges
 from batchlens.operators.sensor_profiles import MICROS_PER_DAY, sensor_profiles, window_days
 from batchlens.operators.spelling import suggest_tags
@@ -82,6 +82,18 @@ def test_chains_with_gaps_and_repeats(spark):
     assert got == {(("tk", "mp"), 2), (("mp", "tk"), 2), (("tk", "tk"), 2), (("tk", "mp", "tk"), 2)}
 
 
+def test_chains_grow_without_grouping_a_batchs_chains(spark):
+    device = "struct<device_kind:string,device_number:double>"
+    visits = spark.createDataFrame(
+        [(1, ("tk", 1.0), hour(0), None), (1, ("tk", 1.0), hour(2), hour(0)), (1, ("tk", 1.0), hour(3), hour(2)), (1, ("mp", 1.0), hour(0), None)],
+        f"batch_id long, device {device}, start timestamp_ntz, previous timestamp_ntz",
+    )
+    followed = spark.createDataFrame([(1, [("mp", 1.0)], hour(0))], f"batch_id long, chain array<{device}>, end timestamp_ntz")
+    longer = longer_chains(followed, visits)
+    assert [(b, [tuple(d) for d in chain], end) for b, chain, end in longer.collect()] == [(1, [("mp", 1.0), ("tk", 1.0)], hour(2))]
+    assert "Aggregate" not in longer._jdf.queryExecution().executedPlan().toString()
+
+
 def test_contamination_by_brute_force(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     _, rows = duckdb_rows(history_jobs.STAGES_SINCE_CLEANING_SQL, data_dir)
