@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from batchlens.operators import matching
 from batchlens.plans import catalog_jobs, matching_jobs, report_jobs, stage_jobs
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -50,3 +52,12 @@ def test_flagship_broadcasts_only_sensor_side(spark, small_dir):
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_matches_are_made_in_all_shuffle_partitions(spark):
+    sensors = spark.createDataFrame([("tk", 1.0, f"tag{i}") for i in range(3)], "device_kind string, device_number double, sensor_tagname string")
+    timeline = spark.range(0, 1000, 1, 1).selectExpr("'tk' as device_kind", "1D as device_number", "id as batch_id")
+    matches = matching.match_sensors_to_batches(sensors.hint("broadcast"), timeline, columns=["sensor_tagname", "batch_id"])
+    rows = matches.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in rows) == 3000
+    assert len(rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))
