frequent_device_chains: read the stage log once, compare chains by device ids

Symptom: For 0.09 GB of input the job read 56.8 million rows and shuffled 855 MB; the stage log was scanned and shuffled by reading id twice.
Evidence: Batches were counted on the unwritten visits, which ran the whole log again; grouping and joining chains of kinds and numbers took most of the rest.
Fix: Visits are written once and counted from there; chains hold device ids, and a chain is written only if it is frequent without its first device.
Effect: at 1 GB of input CPU 2013 -> 1529 s, shuffle 8.87 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.90 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 9388 -> 6671 s, shuffle 53.98 -> 43.61 GB, spill 0.00 -> 0.00 GB, read 32.30 -> 24.24 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1870 -> 770 s, shuffle 8.00 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.56 GB, longest task 19 -> 31 s, peak JVM execution memory of a task 747 -> 612 MB.

@@ -33,26 +33,33 @@ def frequent_device_chains(stages: DataFrame, percent: float = 1.0) -> DataFrame
     after this one.
     """
     device = F.struct("device_kind", "device_number").alias("device")
+    same = Window.partitionBy("batch_id", "device").orderBy("start")
     visits = stages.select("batch_id", device, "start").distinct()
+    visits = rewrite(visits.withColumn("previous", F.lag("start").over(same)), "device-chains")
     least = visits.select("batch_id").distinct().count() * percent / 100
 
     def frequent(followed: DataFrame, key: str) -> DataFrame:
         """Keys that enough batches have, one row per batch and key given."""
-        return broadcast_if_small(followed.groupBy(key).agg(F.count("*").alias("batches")).filter(F.col("batches") >= least), MAX_BROADCAST_CHAINS)
+        return followed.groupBy(key).agg(F.count("*").alias("batches")).filter(F.col("batches") >= least)
 
-    same = Window.partitionBy("batch_id", "device").orderBy("start")
-    visits = rewrite(visits.withColumn("previous", F.lag("start").over(same)), "device-chains")
-    common = frequent(visits.filter("previous is null"), "device")
-    visits = rewrite(visits.join(common.select("device"), "device", "left_semi"), "device-chains")
+    # Chains are lists of device ids: much cheaper to compare than kinds and numbers.
+    common = frequent(visits.filter("previous is null"), "device").select("device", F.monotonically_increasing_id().alias("device_id"))
+    common = broadcast_if_small(common, MAX_BROADCAST_CHAINS)
+    visits = visits.join(common, "device").select("batch_id", F.col("device_id").alias("device"), "start", "previous")
     followed = visits.filter("previous is null").select("batch_id", F.array("device").alias("chain"), F.col("start").alias("end"))
     found = []
     while True:
-        longer = rewrite(longer_chains(followed, visits), "device-chains")
-        chains = frequent(longer, "chain")
+        longer = longer_chains(followed, visits)
+        if found:
+            # A frequent chain is still frequent without its first device.
+            rest = F.slice("chain", F.lit(2), F.size("chain") - 1)
+            longer = longer.join(found[-1].select(F.col("chain").alias("rest")), rest == F.col("rest"), "left_semi")
+        longer = rewrite(longer, "device-chains")
+        chains = broadcast_if_small(frequent(longer, "chain"), MAX_BROADCAST_CHAINS)
         found.append(chains)
         if chains.isEmpty():
             break
         followed = longer.join(chains.select("chain"), "chain", "left_semi")
-    return reduce(DataFrame.unionByName, found).select(
-        F.col("chain.device_kind").alias("device_kinds"), F.col("chain.device_number").alias("device_numbers"), "batches"
-    )
+    steps = reduce(DataFrame.unionByName, found).select("chain", "batches", F.posexplode("chain").alias("place", "device_id"))
+    named = steps.join(common, "device_id").groupBy("chain", "batches").agg(F.array_sort(F.collect_list(F.struct("place", "device"))).alias("steps"))
+    return named.select(F.col("steps.device.device_kind").alias("device_kinds"), F.col("steps.device.device_number").alias("device_numbers"), "batches")

@@ -94,6 +94,22 @@ def test_chains_grow_without_grouping_a_batchs_chains(spark):
     assert "Aggregate" not in longer._jdf.queryExecution().executedPlan().toString()
 
 
+def test_chains_read_the_stages_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda _: read.add(1) is None, "boolean")
+    stages = readings(spark, [(b, k, 1.0, at, at + 1) for b in range(5) for at, k in enumerate(("tk", "mp"))])
+    assert [r.batches for r in frequent_device_chains(stages.filter(seen("id"))).collect()] == [5]
+    assert read.value == 10
+
+
+def test_chains_of_odd_devices_and_repeated_stages(spark):
+    stages = [(b, k, n, at, at + 1) for b in (1, 2) for k, n, at in ((None, 1.0, 0), ("tk", math.nan, 1), ("tk", -0.0, 2), ("tk", 0.0, 2))] * 2
+    got = {(tuple(r.device_kinds), str(r.device_numbers), r.batches) for r in frequent_device_chains(readings(spark, stages)).collect()}
+    pairs = {((None, "tk"), "[1.0, nan]", 2), ((None, "tk"), "[1.0, 0.0]", 2), (("tk", "tk"), "[nan, 0.0]", 2)}
+    assert got == pairs | {((None, "tk", "tk"), "[1.0, nan, 0.0]", 2)}
+    assert frequent_device_chains(readings(spark, stages).filter("false")).collect() == []
+
+
 def test_contamination_by_brute_force(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     _, rows = duckdb_rows(history_jobs.STAGES_SINCE_CLEANING_SQL, data_dir)
