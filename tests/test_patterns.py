@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from batchlens.operators import occupancy
 from batchlens.operators.contamination import contamination_trace
 from batchlens.operators.device_chains import frequent_device_chains, longer_chains
-from batchlens.operators.fetch_ranges import sensor_fetch_ranges
+from batchlens.operators.fetch_ranges import join_windows, sensor_fetch_ranges
 from batchlens.operators.sensor_profiles import MICROS_PER_DAY, sensor_profiles, window_days
 from batchlens.operators.spelling import suggest_tags
 from batchlens.plans import history_jobs, matching_jobs, pattern_jobs
@@ -207,6 +207,36 @@ def test_fetch_ranges_join_windows_that_overlap_or_touch(spark):
     assert {tuple(r) for r in found.collect()} == {(s, v, *r) for s, v in (("a", 7), ("b", None)) for r in ranges} | {("c", 9, hour(1), hour(2), 1)}
 
 
+def test_fetch_ranges_by_brute_force(spark):
+    rng = random.Random(8)
+    micro = dt.timedelta(microseconds=1)
+    rows = []
+    for batch in range(600):
+        day = rng.choice([DAY, dt.datetime(1969, 12, 30)])
+        start = day + rng.randrange(0, 96) * dt.timedelta(minutes=45) + rng.choice([-1, 0, 0, 1]) * micro
+        finish = start + rng.choice([dt.timedelta(), -micro, micro, 2 * micro, dt.timedelta(minutes=45), dt.timedelta(minutes=rng.randrange(300))])
+        rows.append((batch, *rng.choice([("tk", 1.0), ("mp", None), ("cv", 2.0)]), start, rng.choice([finish] * 9 + [None])))
+    rows += rows[:50]
+    want = set()
+    for tag, var, kind, number in SENSORS:
+        ranges = []
+        for start, finish in sorted(r[3:] for r in rows if r[1:3] == (kind, number) and r[4] and r[4] > r[3]):
+            if ranges and start <= ranges[-1][1]:
+                ranges[-1][1:] = max(finish, ranges[-1][1]), ranges[-1][2] + 1
+            else:
+                ranges.append([start, finish, 1])
+        want |= {(tag, var, *r) for r in ranges}
+    found = sensor_fetch_ranges(spark.createDataFrame(SENSORS, SENSOR), spark.createDataFrame(rows, TIMELINE)).collect()
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_overlapping_windows_are_joined_before_the_shuffle(spark):
+    rows = [(b, "tk", 1.0, DAY + dt.timedelta(minutes=b), DAY + dt.timedelta(minutes=b + 600)) for b in range(1000)]
+    joined = join_windows(spark.createDataFrame(rows, TIMELINE)).collect()
+    assert sum(r.batches for r in joined) == 1000
+    assert len(joined) == 5  # one for each midnight, noon, 6:00 and 18:00 from the first start to the last finish
+
+
 def test_windows_take_one_row_a_day(spark):
     hours = [(1, 0, 15), (2, 23.99, 24), (3, 23, 25), (4, 1, 50)]
     rows = [(b, int(s / 24 * MICROS_PER_DAY), int(f / 24 * MICROS_PER_DAY)) for b, s, f in hours]
